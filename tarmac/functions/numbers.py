@@ -34,12 +34,17 @@ def is_readable_number(c) -> Column:
 
 
 def lenient_int(c) -> Column:
-    """Integer part of readable text as a 32-bit int; null when unreadable or out of range."""
+    """Integer part of readable text as a 32-bit int; null when unreadable or out of range.
+
+    Readable integer text (the common case) is converted directly; only text with a
+    decimal point, or out of range, takes the slower path that cuts its integer
+    digits out of the text.  ``coalesce`` evaluates that path only when needed.
+    """
     c = _col(c)
     whole = F.regexp_extract(c, PARTS, 2)
     digits = F.when(whole == "", F.lit("0")).otherwise(whole)
-    text = F.concat(F.regexp_extract(c, PARTS, 1), digits)
-    return F.when(is_readable_number(c), text.try_cast("int"))
+    cut = F.concat(F.regexp_extract(c, PARTS, 1), digits).try_cast("int")
+    return F.when(is_readable_number(c), F.coalesce(c.try_cast("int"), cut))
 
 
 def lenient_float(c) -> Column:

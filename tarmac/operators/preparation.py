@@ -73,9 +73,13 @@ class PreparationModel:
                 df = stage.transform(df)
         return df
 
-    def prepare_for_scoring(self, reports: DataFrame) -> DataFrame:
+    def prepare_for_scoring(self, reports: DataFrame, keep_col: str | None = None) -> DataFrame:
         """Prepare rows to be scored: no row filter, and a null numeric feature
-        yields a null ``features`` value instead of failing the query."""
+        yields a null ``features`` value instead of failing the query.
+
+        With ``keep_col``, the vector with NaN in place of null numbers is kept
+        under that name, so a model can score every row in one pass.
+        """
         df = reports
         for stage in self.pipeline.stages:
             if isinstance(stage, FilterRows):
@@ -84,6 +88,8 @@ class PreparationModel:
                 keep = stage.copy()
                 keep.setHandleInvalid("keep")
                 df = keep.transform(df)
+                if keep_col:
+                    df = df.withColumn(keep_col, F.col(self.spec.features_col))
                 missing = F.lit(False)
                 for c in self.spec.unfilled_numeric:
                     missing = missing | F.col(c).isNull()

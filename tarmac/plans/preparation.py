@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import encoding, splitting
 from tarmac.operators.preparation import PreparationModel, fit_preparation
 from tarmac.plans.sqltext import PREPARED_NUMBERS_CTE, VOCABULARY_CTE, bucket_sql
-from tarmac.session import fingerprint, job_folder
+from tarmac.session import file_stamp, fingerprint, job_folder, stored_once
 from tarmac.sources.tables import departures, flight_records, table_path
 from tarmac.spec import FLIGHTS
 
@@ -24,24 +24,28 @@ def prepare(spark: SparkSession, data_dir: str) -> tuple[PreparationModel, DataF
     return model, vocab, model.transform(raw)
 
 
+# Bumped whenever stored fitted state would change meaning, so old state is not reused.
+STATE_VERSION = 1
+
+
 def data_fingerprint(data_dir: str) -> str:
-    """Identity of a data folder's flight records, for naming stored fitted state."""
-    path = table_path(os.path.abspath(data_dir), "flight_records")
-    try:
-        stat = os.stat(path)
-        return fingerprint(path, stat.st_size, int(stat.st_mtime))
-    except OSError:
-        return fingerprint(path)
+    """Identity of a data folder's input tables, for naming stored fitted state."""
+    spark = SparkSession.getActiveSession()
+    parts: list[object] = [STATE_VERSION, data_dir.rstrip("/")]
+    for name in ("flight_records", "departures", "flight_csv_lines"):
+        parts += [name, file_stamp(spark, table_path(data_dir, name))]
+    return fingerprint(*parts)
 
 
 def stored_preparation(spark: SparkSession, data_dir: str) -> PreparationModel:
     """The preparation fitted on a folder's flight records, stored once and then loaded."""
     folder = job_folder(spark, "preparation", data_fingerprint(data_dir))
-    if not os.path.exists(os.path.join(folder, "_SUCCESS")):
+
+    def fit_and_save(path: str) -> None:
         model, vocab = fit_preparation(flight_records(spark, data_dir))
-        model.save(os.path.join(folder, "model"), vocab)
-        open(os.path.join(folder, "_SUCCESS"), "w").close()
-    return PreparationModel.load(spark, os.path.join(folder, "model"))
+        model.save(path, vocab)
+
+    return PreparationModel.load(spark, stored_once(spark, folder, fit_and_save))
 
 
 def preprocess_flights(spark: SparkSession, data_dir: str) -> DataFrame:

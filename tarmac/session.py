@@ -43,6 +43,45 @@ def fresh_folder(spark: SparkSession, *parts: str) -> str:
     return os.path.join(state_root(spark), "tarmac", *parts, uuid.uuid4().hex)
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system its URI names."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """Total length and latest modification time under a path, or None if absent."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    summary = fs.getContentSummary(p)
+    return int(summary.getLength()), int(fs.getFileStatus(p).getModificationTime())
+
+
+def publish(spark: SparkSession, staged: str, final: str) -> bool:
+    """Move a fully written folder into place; False if another run got there first."""
+    fs, src = _fs_path(spark, staged)
+    _, dst = _fs_path(spark, final)
+    fs.mkdirs(dst.getParent())
+    return bool(fs.rename(src, dst)) and bool(fs.exists(dst))
+
+
+def stored_once(spark: SparkSession, final: str, write) -> str:
+    """Create ``final`` once: ``write(path)`` fills a staging folder, which is then
+    renamed into place.  Concurrent or repeated runs reuse the first published copy."""
+    if not path_exists(spark, final):
+        staged = f"{final}.staging-{uuid.uuid4().hex}"
+        write(staged)
+        publish(spark, staged, final)
+    return final
+
+
 def fingerprint(*items: object) -> str:
     """Short stable digest of a job's inputs and parameters, used to name its state."""
     text = "\x1f".join(str(i) for i in items)
@@ -57,3 +96,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     state_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give iterative work at least one partition per core.
+
+    A small Parquet file is a single split, which would run a 100-iteration fit
+    on one core.  Large inputs already have many splits and pass unchanged.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write a DataFrame as a Parquet table and read it back, cutting its lineage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
