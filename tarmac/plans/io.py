@@ -65,3 +65,19 @@ SELECT coalesce(e.file_name, p.file_name) AS file_name, coalesce(e."column", p."
        p.position, e."column" IS NOT NULL OR p."column" IN ({', '.join(f"'{c}'" for c in EXTRACT_COLUMNS)})
          AS expected
 FROM expected e FULL OUTER JOIN present p ON e.file_name = p.file_name AND e."column" = p."column\""""
+
+
+def _scan_field_sql(c: str) -> str:
+    f = f"(CASE WHEN coalesce(list_position(h.names, '{c}'), 0) > 0 THEN d.fields[list_position(h.names, '{c}')] END)"
+    return (f"CASE WHEN {f} IS NULL OR {f} = '' THEN NULL "
+            f"ELSE regexp_replace({f}, '^\"(.*)\"$', '\\1') END AS {c}")
+
+
+# Fields bound by each file's header; no field holds a comma, so a plain split suffices.
+CSV_SCAN_SQL = f"""
+WITH h AS (SELECT file_name, string_split(line, ',') AS names FROM flight_csv_lines
+           WHERE line_no = 1),
+d AS (SELECT file_name, string_split(line, ',') AS fields FROM flight_csv_lines
+      WHERE line_no <> 1 AND line <> '')
+SELECT d.file_name, {', '.join(_scan_field_sql(c) for c in EXTRACT_COLUMNS)}
+FROM d JOIN h USING (file_name)"""

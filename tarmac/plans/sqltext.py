@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL texts (DuckDB dialect).
+"""SQL fragments shared by the expected-result SQL texts (DuckDB dialect).
 
 They restate the lenient number rule and the hash bucket so that the SQL texts
 next to each job compute the same results independently of Spark.

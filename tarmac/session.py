@@ -13,7 +13,10 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
@@ -88,16 +91,6 @@ def fingerprint(*items: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize a DataFrame reliably, so iterative fits do not replay its plan.
-
-    ``checkpoint()`` writes to the shared checkpoint folder, which survives the
-    loss of an executor, unlike a local checkpoint.
-    """
-    state_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give iterative work at least one partition per core.
 
@@ -114,3 +107,18 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write a DataFrame as a Parquet table and read it back, cutting its lineage."""
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep training rows cached (spilling to disk) for the passes of one fit.
+
+    Iterative estimators scan their input several times; without the cache each
+    scan would replay the whole preparation.  Lost cached blocks are recomputed
+    from the lineage, so an executor loss costs time, not correctness.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield cached
+    finally:
+        cached.unpersist()

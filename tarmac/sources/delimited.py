@@ -42,9 +42,11 @@ def _unquote_or_null(field: Column) -> Column:
 
 
 def headers(lines: DataFrame, is_header: Column) -> DataFrame:
-    """``file_name, names``: each file's header split into column names."""
-    return lines.where(is_header).select(
+    """``file_name, names``: each file's header split into column names, one per file
+    (a repeated copy of a header line is kept once)."""
+    return (lines.where(is_header).select(
         "file_name", F.split(F.col("line"), ",", -1).alias("names"))
+        .dropDuplicates(["file_name"]))
 
 
 def bind_by_header(lines: DataFrame, is_header: Column,
