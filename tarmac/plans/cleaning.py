@@ -158,3 +158,24 @@ def cast_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaning.cast_numeric(raw).write.parquet(os.path.join(folder, "flights"))
     cast_validation_counts(raw).write.parquet(os.path.join(folder, "cast_report"))
     return spark.read.parquet(os.path.join(folder, "cast_report"))
+
+
+def _cast_report_sql(c: str, is_int: bool) -> str:
+    value = lenient_int_sql(c) if is_int else lenient_float_sql(c)
+    rendered = (f"CAST({value} AS VARCHAR)" if is_int
+                else f"regexp_replace(CAST({value} AS VARCHAR), '\\.0$', '')")
+    truncated = (rf"count(*) FILTER (WHERE ({value}) IS NOT NULL AND "
+                 rf"regexp_matches(regexp_extract({c}, '\.(\d*)', 1), '[1-9]'))"
+                 if is_int else "CAST(0 AS BIGINT)")
+    return (f"SELECT '{c}' AS \"column\", count(*) AS n_rows, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+            f"count(*) FILTER (WHERE {c} = 'NA') AS n_na, "
+            f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({value}) IS NULL) AS n_unreadable, "
+            f"{truncated} AS n_truncated, "
+            f"count(*) FILTER (WHERE ({value}) IS NOT NULL AND {c} <> {rendered}) AS n_noncanonical "
+            "FROM flight_records")
+
+
+CAST_VALIDATION_REPORT_SQL = "\nUNION ALL\n".join(
+    [_cast_report_sql(c, True) for c in FLIGHTS.int_columns]
+    + [_cast_report_sql(c, False) for c in FLIGHTS.float_columns])

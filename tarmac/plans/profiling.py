@@ -20,6 +20,16 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.null_counts(preprocess_flights(spark, data_dir))
 
 
+_PREPARED = ("flight_id", "Month", "DayofMonth", "DayOfWeek", "DepTime", "CRSDepTime",
+             "CRSArrTime", "FlightNum", "CRSElapsedTime", "ArrDelay", "DepDelay", "Distance",
+             "TaxiOut", "source_file", "loaded_at")
+
+# A kept row whose features cannot be assembled fails the job, so no vector is null.
+NULL_COUNTS_SQL = (f"WITH {PREPARED_NUMBERS_CTE}\nSELECT "
+                   + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in _PREPARED)
+                   + ", CAST(0 AS BIGINT) AS features FROM prepared")
+
+
 def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, empty or not-a-number values per raw column (``NA`` is not missing)."""
     return profiling.missing_counts(flight_records(spark, data_dir))

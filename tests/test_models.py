@@ -97,3 +97,20 @@ def test_mean_baseline(spark):
     r = evaluation.mean_baseline(train, test, "ArrDelay").first()
     assert (r.n_train, r.n_test, r.train_mean) == (2, 3, 2.0)
     assert abs(r.rmse - np.sqrt(8 / 3)) < 1e-12
+
+
+def test_scoring_nulls_only_rows_without_features(spark):
+    from tarmac.plans.models import SCORING_VECTOR, score_nullable
+    from tests.flights import edge_rows
+
+    raw = edge_rows(spark)
+    prep, _ = fit_preparation(raw)
+    fm = models.fm_regressor().setMaxIter(3).fit(prep.transform(raw))
+    reports = edge_rows(spark, {"TaxiOut": "NA"}).drop("Cancelled")
+    scored = {r.flight_id: r.prediction for r in score_nullable(
+        fm, prep.prepare_for_scoring(reports, keep_col=SCORING_VECTOR)).collect()}
+    assert scored[1] is None and scored[3] is None
+    assert all(scored[i] is not None for i in (2, 4, 5, 6))
+    direct = {r.flight_id: r.prediction for r in fm.transform(prep.transform(raw)).collect()}
+    for i in (2, 4, 5):
+        assert abs(direct[i] - scored[i]) < 1e-9
