@@ -25,7 +25,7 @@ def prepare(spark: SparkSession, data_dir: str) -> tuple[PreparationModel, DataF
 
 
 # Bumped whenever stored fitted state would change meaning, so old state is not reused.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def data_fingerprint(data_dir: str) -> str:

@@ -17,15 +17,16 @@ from tarmac.sources.tables import departures, flight_records
 KEY = "flight_id"
 
 
-def _grid_folder(spark: SparkSession, data_dir: str, settings) -> str:
-    return job_folder(spark, "tuning", fingerprint(data_fingerprint(data_dir), settings))
+def _grid_folder(spark: SparkSession, data_dir: str) -> str:
+    """State of the grid searches over one data set: rows, fold scores, grids, refits."""
+    return job_folder(spark, "tuning", fingerprint(data_fingerprint(data_dir), "folds=5"))
 
 
 def _grid(spark: SparkSession, data_dir: str, settings) -> DataFrame:
     prep = stored_preparation(spark, data_dir)
     rows = prep.transform(flight_records(spark, data_dir)).withColumn(
         "fold", splitting.fold_number(KEY))
-    return tuning.cross_validate(rows, settings, _grid_folder(spark, data_dir, settings))
+    return tuning.cross_validate(rows, settings, _grid_folder(spark, data_dir))
 
 
 def cv_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +54,8 @@ def best_model(spark: SparkSession, data_dir: str) -> tuple[LinearRegressionMode
         with persisted(spread(prep.transform(flight_records(spark, data_dir)))) as rows:
             est.fit(rows).write().save(path)
 
-    folder = stored_once(spark, os.path.join(_grid_folder(spark, data_dir, settings),
-                                             "best_model"), fit)
+    name = f"best_model-{best['reg_param']}-{best['elastic_net']}-{best['standardization']}"
+    folder = stored_once(spark, os.path.join(_grid_folder(spark, data_dir), name), fit)
     return LinearRegressionModel.load(folder), best
 
 
