@@ -127,7 +127,11 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the report table (a rerun replaces it) and read it back."""
+    """Write the report table and read it back.
+
+    A rerun replaces the report of the same data rather than adding to it; the
+    folder is this library's own report location under the state root.
+    """
     target = job_folder(spark, "reports", "linear", data_fingerprint(data_dir))
     model_report(spark, data_dir).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

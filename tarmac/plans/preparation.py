@@ -80,10 +80,12 @@ LEFT JOIN vocab t ON t."column" = 'TailNum' AND t.value = f.TailNum"""
 def string_index_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four vocabularies with ranks and counts, written as a table and read back."""
     raw = flight_records(spark, data_dir)
-    vocab = encoding.vocabulary(raw.where(F.expr(FLIGHTS.keep_condition)))
-    folder = job_folder(spark, "vocabulary", data_fingerprint(data_dir))
-    vocab.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+
+    def write(path: str) -> None:
+        encoding.vocabulary(raw.where(F.expr(FLIGHTS.keep_condition))).write.parquet(path)
+
+    return spark.read.parquet(
+        stored_once(spark, job_folder(spark, "vocabulary", data_fingerprint(data_dir)), write))
 
 
 STRING_INDEX_VOCABULARY_SQL = f"""

@@ -8,7 +8,7 @@ brought before training on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.numbers import lenient_int
@@ -20,23 +20,32 @@ from tarmac.spec import EXTRACT_COLUMNS, FLIGHTS
 SOURCE_FILE = r"^ontime_(\d{4})_(\d{2})\.csv$"
 
 
+def _delivery_order() -> "F.Column":
+    """(loaded_at, flight_id) as one exact decimal, so the earliest delivery is a plain
+    ``min`` that a hash aggregate can keep in a fixed-width buffer."""
+    micros = F.unix_micros("loaded_at").cast("decimal(38,0)")
+    ident = F.col("flight_id").cast("decimal(38,0)") + F.lit(str(2 ** 63)).cast("decimal(38,0)")
+    return micros * F.lit(str(10 ** 20)).cast("decimal(38,0)") + ident
+
+
 def repeated_records_counts(raw: DataFrame) -> DataFrame:
     """Per source file: rows, and rows repeating an earlier-loaded row in all 29 columns.
 
-    Rows are grouped by their 29 extract columns (nulls equal).  In each group the
-    first delivery (earliest ``loaded_at``, then smallest ``flight_id``) is the
-    original and every other row a repeat.  Only per-group minimums and counts
-    are aggregated, map-side first, so a group of millions of copies never sits
-    in one task, and no row is joined back.
+    Rows with equal extract columns (nulls equal) form a group; its first delivery
+    (earliest ``loaded_at``, then smallest ``flight_id``) is the original and every
+    other row a repeat.  First, copies are counted per group and file with a hash
+    aggregate (map-side partial counts, so a group of millions of copies never sits
+    in one task).  Then a window over each group, which holds at most one row per
+    file, marks the file of the first delivery.  No row is joined back.
     """
-    groups = raw.groupBy(*EXTRACT_COLUMNS).agg(
-        F.min(F.struct("loaded_at", "flight_id", "source_file")).alias("first"))
-    originals = groups.groupBy(F.col("first.source_file").alias("source_file")).agg(
-        F.count(F.lit(1)).alias("n_originals"))
-    rows = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows"))
-    return (rows.join(originals, "source_file", "left")
-            .select("source_file", "n_rows",
-                    (F.col("n_rows") - F.coalesce("n_originals", F.lit(0))).alias("n_repeated")))
+    per_file = raw.groupBy(*EXTRACT_COLUMNS, "source_file").agg(
+        F.count(F.lit(1)).alias("n"), F.min(_delivery_order()).alias("first"))
+    group = Window.partitionBy(*EXTRACT_COLUMNS)
+    marked = per_file.withColumn("original", (F.col("first") == F.min("first").over(group))
+                                 .cast("int"))
+    return marked.groupBy("source_file").agg(
+        F.sum("n").alias("n_rows"),
+        (F.sum("n") - F.sum("original")).alias("n_repeated"))
 
 
 def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
