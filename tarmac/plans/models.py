@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import evaluation, models, splitting
-from tarmac.plans.preparation import data_fingerprint, stored_preparation
+from tarmac.plans.preparation import data_fingerprint, prepared_flights, stored_preparation
 from tarmac.plans.sqltext import PREPARED_NUMBERS_CTE, bucket_sql
 from tarmac.session import fresh_folder, job_folder, persisted, spread, stored_once
-from tarmac.sources.tables import departures, flight_records
+from tarmac.sources.tables import departures
 from tarmac.spec import FLIGHTS
 
 KEY = "flight_id"
@@ -27,9 +27,7 @@ LABEL = FLIGHTS.label
 
 def prepared_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared flights (stored preparation) with their train/test assignment."""
-    model = stored_preparation(spark, data_dir)
-    prepared = model.transform(flight_records(spark, data_dir))
-    return prepared.withColumn("split", splitting.split_label(KEY))
+    return prepared_flights(spark, data_dir).withColumn("split", splitting.split_label(KEY))
 
 
 def stored_linear(spark: SparkSession, data_dir: str,
@@ -206,7 +204,7 @@ def score_nullable(model, reports: DataFrame) -> DataFrame:
 
 def regression_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the naive forecast ArrDelay = DepDelay over the prepared flights."""
-    prepared = stored_preparation(spark, data_dir).transform(flight_records(spark, data_dir))
+    prepared = prepared_flights(spark, data_dir)
     return evaluation.rmse(prepared.withColumn("naive", F.col("DepDelay").cast("double")),
                            LABEL, "naive")
 
@@ -218,7 +216,7 @@ FROM prepared WHERE DepDelay IS NOT NULL"""
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared = stored_preparation(spark, data_dir).transform(flight_records(spark, data_dir))
+    prepared = prepared_flights(spark, data_dir)
     return evaluation.regression_metrics(
         prepared.withColumn("naive", F.col("DepDelay").cast("double")), LABEL, "naive")
 

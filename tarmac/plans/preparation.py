@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +18,6 @@ from tarmac.spec import FLIGHTS
 KEY = "flight_id"
 
 
-def prepare(spark: SparkSession, data_dir: str) -> tuple[PreparationModel, DataFrame, DataFrame]:
-    """Fit the preparation on the flight records: (model, vocabulary, prepared rows)."""
-    raw = flight_records(spark, data_dir)
-    model, vocab = fit_preparation(raw)
-    return model, vocab, model.transform(raw)
-
-
 # Bumped whenever stored fitted state would change meaning, so old state is not reused.
 STATE_VERSION = 2
 
@@ -37,26 +31,44 @@ def data_fingerprint(data_dir: str) -> str:
     return fingerprint(*parts)
 
 
-def stored_preparation(spark: SparkSession, data_dir: str) -> PreparationModel:
-    """The preparation fitted on a folder's flight records, stored once and then loaded."""
+def stored_preparation_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the preparation fitted on a data set's flight records, fitting and
+    storing it the first time: the pipeline and, beside it, the vocabulary table."""
     folder = job_folder(spark, "preparation", data_fingerprint(data_dir))
 
     def fit_and_save(path: str) -> None:
         model, vocab = fit_preparation(flight_records(spark, data_dir))
         model.save(path, vocab)
 
-    return PreparationModel.load(spark, stored_once(spark, folder, fit_and_save))
+    return stored_once(spark, folder, fit_and_save)
+
+
+def stored_preparation(spark: SparkSession, data_dir: str) -> PreparationModel:
+    """The preparation fitted on a data set's flight records, stored once and then loaded."""
+    return PreparationModel.load(spark, stored_preparation_path(spark, data_dir))
+
+
+def prepared_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight records prepared with the stored preparation of their data set.
+
+    Jobs that only read prepared rows use this instead of refitting, which saves
+    the vocabulary scan and guarantees they all see one fit.
+    """
+    return stored_preparation(spark, data_dir).transform(flight_records(spark, data_dir))
 
 
 def preprocess_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared table: kept, typed, filled flights with their feature vectors."""
-    return prepare(spark, data_dir)[2]
+    """The prepared table: kept, typed, filled flights with their feature vectors.
+
+    The fitted preparation is stored (once per data set) for reuse on new data.
+    """
+    return prepared_flights(spark, data_dir)
 
 
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept flight's four category indexes (k, the vocabulary size, for null)."""
     raw = flight_records(spark, data_dir)
-    model, _ = fit_preparation(raw)
+    model = stored_preparation(spark, data_dir)
     return model.indexed(raw).select(KEY, *FLIGHTS.index_columns)
 
 
@@ -78,14 +90,10 @@ LEFT JOIN vocab t ON t."column" = 'TailNum' AND t.value = f.TailNum"""
 
 
 def string_index_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four vocabularies with ranks and counts, written as a table and read back."""
-    raw = flight_records(spark, data_dir)
-
-    def write(path: str) -> None:
-        encoding.vocabulary(raw.where(F.expr(FLIGHTS.keep_condition))).write.parquet(path)
-
-    return spark.read.parquet(
-        stored_once(spark, job_folder(spark, "vocabulary", data_fingerprint(data_dir)), write))
+    """The four vocabularies with ranks and counts: the table stored beside the fitted
+    preparation, which scoring jobs read to rebuild their indexers."""
+    path = stored_preparation_path(spark, data_dir)
+    return spark.read.parquet(os.path.join(path, "vocabulary"))
 
 
 STRING_INDEX_VOCABULARY_SQL = f"""
@@ -96,7 +104,7 @@ SELECT "column", value, idx, n_rows FROM vocab"""
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse one-hot blocks: one row per kept flight and known category."""
     raw = flight_records(spark, data_dir)
-    model, _ = fit_preparation(raw)
+    model = stored_preparation(spark, data_dir)
     return encoding.one_hot_entries(model.indexed(raw), model.block_sizes, KEY)
 
 
@@ -115,7 +123,7 @@ FROM pairs p JOIN vocab v ON v."column" = p."column" AND v.value = p.value"""
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse feature vectors: one row per kept flight and non-zero slot."""
     raw = flight_records(spark, data_dir)
-    model, _ = fit_preparation(raw)
+    model = stored_preparation(spark, data_dir)
     return encoding.feature_entries(model.indexed(raw), model.block_sizes, KEY)
 
 
@@ -156,9 +164,8 @@ JOIN offsets o ON o."column" = p."column\""""
 
 def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name of every feature slot: numeric column, or category column and value."""
-    raw = flight_records(spark, data_dir)
-    model, vocab = fit_preparation(raw)
-    return encoding.slot_names(vocab, model.block_sizes)
+    model = stored_preparation(spark, data_dir)
+    return encoding.slot_names(model.vocabulary_frame(spark), model.block_sizes)
 
 
 FEATURE_SLOT_NAMES_SQL = f"""
@@ -182,7 +189,7 @@ FROM vocab v JOIN offsets o USING ("column")"""
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prepared flight's split, train (about 70%) or test, from a hash of its id."""
-    prepared = preprocess_flights(spark, data_dir)
+    prepared = prepared_flights(spark, data_dir)
     return prepared.select(KEY, splitting.split_label(KEY).alias("split"))
 
 
@@ -193,7 +200,7 @@ FROM flight_records WHERE Cancelled = '0'"""
 
 def cv_fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prepared flight's cross-validation fold 0-4, from the same hash."""
-    prepared = preprocess_flights(spark, data_dir)
+    prepared = prepared_flights(spark, data_dir)
     return prepared.select(KEY, splitting.fold_number(KEY).alias("fold"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import encoding, profiling
-from tarmac.plans.preparation import preprocess_flights, stored_preparation
+from tarmac.plans.preparation import prepared_flights, stored_preparation
 from tarmac.plans.sqltext import PREPARED_NUMBERS_CTE, VOCABULARY_CTE
 from tarmac.sources.tables import departures, flight_records
 from tarmac.spec import FLIGHTS
@@ -17,7 +17,7 @@ QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per prepared column, vectors included, in one pass."""
-    return profiling.null_counts(preprocess_flights(spark, data_dir))
+    return profiling.null_counts(prepared_flights(spark, data_dir))
 
 
 _PREPARED = ("flight_id", "Month", "DayofMonth", "DayOfWeek", "DepTime", "CRSDepTime",
@@ -36,7 +36,7 @@ def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.numeric_profile(preprocess_flights(spark, data_dir), PROFILED)
+    return profiling.numeric_profile(prepared_flights(spark, data_dir), PROFILED)
 
 
 NUMERIC_PROFILE_SQL = f"""
@@ -90,7 +90,7 @@ LEFT JOIN vocab t ON t."column" = n."column" AND t.idx = 0"""
 
 
 def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.label_correlations(preprocess_flights(spark, data_dir),
+    return profiling.label_correlations(prepared_flights(spark, data_dir),
                                         FLIGHTS.numeric_features, FLIGHTS.label)
 
 
@@ -108,7 +108,7 @@ FROM long GROUP BY "column\""""
 
 def numeric_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of the numeric features and the label, in one pass."""
-    return profiling.numeric_quantiles(preprocess_flights(spark, data_dir), PROFILED, QUANTILES)
+    return profiling.numeric_quantiles(prepared_flights(spark, data_dir), PROFILED, QUANTILES)
 
 
 def category_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:

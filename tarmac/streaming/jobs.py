@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.functions.numbers import is_missing_text
 from tarmac.operators import cleaning
 from tarmac.operators.preparation import PreparationModel
-from tarmac.spec import FLIGHTS
 from pyspark.sql.types import StringType
 
 CLEAN_COLUMNS = ["flight_id", "Month", "DayofMonth", "DayOfWeek", "DepTime", "CRSDepTime",

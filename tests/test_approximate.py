@@ -11,7 +11,7 @@ from tarmac.sources.tables import flight_records
 
 def test_quantiles_within_rank_tolerance(spark, sf001):
     approx = profiling.numeric_quantiles_approx(spark, sf001).collect()
-    prepared = profiling.preprocess_flights(spark, sf001)
+    prepared = profiling.prepared_flights(spark, sf001)
     values = {c: np.sort(np.array([r[0] for r in prepared.select(F.col(c).cast("double"))
                                    .where(F.col(c).isNotNull()).collect()]))
               for c in profiling.PROFILED}
