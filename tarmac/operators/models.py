@@ -66,14 +66,48 @@ def objective_history(spark: SparkSession, model: LinearRegressionModel) -> Data
                                  "iteration int, objective double")
 
 
-def fm_parameters(spark: SparkSession, model: FMRegressionModel) -> DataFrame:
-    """``kind, slot, factor, value`` for the intercept, linear weights and factors."""
-    rows = [("intercept", None, None, float(model.intercept))]
-    rows += [("linear", i, None, float(w)) for i, w in enumerate(model.linear.toArray())]
-    factors = model.factors.toArray()
-    rows += [("factor", i, k, float(factors[i, k]))
-             for i in range(factors.shape[0]) for k in range(factors.shape[1])]
-    return spark.createDataFrame(rows, "kind string, slot int, factor int, value double")
+# Stored layouts of MLlib vectors and matrices, read as plain structs.
+_VECTOR = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
+_MATRIX = ("struct<type:tinyint,numRows:int,numCols:int,colPtrs:array<int>,"
+           "rowIndices:array<int>,values:array<double>,isTransposed:boolean>")
+
+
+def _vector_slots(vec: str) -> F.Column:
+    """``(slot, value)`` for every slot of a stored vector, zeros included."""
+    v = F.col(vec)
+    dense = F.transform(v["values"], lambda x, i: F.struct(i.alias("slot"), x.alias("value")))
+    lookup = F.map_from_arrays(v["indices"], v["values"])
+    sparse = F.transform(F.sequence(F.lit(0), v["size"] - 1), lambda i: F.struct(
+        i.alias("slot"), F.coalesce(F.element_at(lookup, i), F.lit(0.0)).alias("value")))
+    return F.when(v["type"] == 1, dense).otherwise(sparse)
+
+
+def fm_parameters_from_saved(spark: SparkSession, saved_path: str) -> DataFrame:
+    """``kind, slot, factor, value`` read from a saved factorization machine.
+
+    The saved data is one row (intercept, linear vector, factor matrix); reading it
+    with plain struct types lets Spark unpack the values into rows in the JVM,
+    without passing width-sized arrays through Python.
+    """
+    schema = f"intercept double, linear {_VECTOR}, factors {_MATRIX}"
+    data = spark.read.schema(schema).parquet(os.path.join(saved_path, "data"))
+    intercept = data.select(F.lit("intercept").alias("kind"), F.lit(None).cast("int").alias("slot"),
+                            F.lit(None).cast("int").alias("factor"), F.col("intercept").alias("value"))
+    linear = data.select(F.inline(_vector_slots("linear"))).select(
+        F.lit("linear").alias("kind"), "slot", F.lit(None).cast("int").alias("factor"), "value")
+    m = F.col("factors")
+    entries = data.select(m["numRows"].alias("rows"), m["numCols"].alias("cols"),
+                          m["isTransposed"].alias("t"), m["type"].alias("type"),
+                          F.posexplode(m["values"]).alias("pos", "value"))
+    factor = entries.select(
+        F.lit("factor").alias("kind"),
+        F.when(F.col("t"), F.floor(F.col("pos") / F.col("cols"))).otherwise(
+            F.col("pos") % F.col("rows")).cast("int").alias("slot"),
+        F.when(F.col("t"), F.col("pos") % F.col("cols")).otherwise(
+            F.floor(F.col("pos") / F.col("rows"))).cast("int").alias("factor"),
+        F.when(F.col("type") == 1, F.col("value")).otherwise(
+            F.raise_error(F.lit("sparse factor matrix")).cast("double")).alias("value"))
+    return intercept.unionByName(linear).unionByName(factor)
 
 
 def _as_threshold(categories: list[float], n_categories: int) -> tuple[float, bool]:

@@ -164,8 +164,9 @@ def fm_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fm_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _ = stored_fm(spark, data_dir)
-    return models.fm_parameters(spark, model)
+    """Intercept, linear weights and factors of the stored factorization machine."""
+    _, path = stored_fm(spark, data_dir)
+    return models.fm_parameters_from_saved(spark, path)
 
 
 def score_departures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,10 +42,17 @@ def test_linear_fit_is_converged_and_history_ends_at_objective(prepared):
     assert abs(history[-1] - got) <= 1e-6 * abs(got)
 
 
-def test_fm_parameters_reproduce_predictions(spark, prepared):
+def test_fm_parameters_reproduce_predictions(spark, prepared, tmp_path):
     train = prepared.where("split = 'train'")
     fm = models.fm_regressor().setMaxIter(5).fit(train)
-    params = models.fm_parameters(spark, fm)
+    fm.write().save(str(tmp_path / "fm"))
+    params = models.fm_parameters_from_saved(spark, str(tmp_path / "fm"))
+    factors = fm.factors.toArray()
+    expected = {("intercept", None, None): fm.intercept}
+    expected.update({("linear", i, None): w for i, w in enumerate(fm.linear.toArray())})
+    expected.update({("factor", i, k): factors[i, k]
+                     for i in range(factors.shape[0]) for k in range(factors.shape[1])})
+    assert {(r.kind, r.slot, r.factor): r.value for r in params.collect()} == expected
     b = params.where("kind = 'intercept'").first().value
     width = fm.numFeatures
     w = np.zeros(width)
