@@ -34,6 +34,12 @@ def file_stream(spark: SparkSession, source: str, max_files: int | None = None)
     return reader.parquet(source)
 
 
+def _trigger(writer, every: str | None):
+    """Drain what is available and stop (``every`` None), or run continuously with a
+    micro-batch every ``every`` (for example ``"1 minute"``)."""
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
 def clean_flights(records: DataFrame) -> DataFrame:
     """Stateless cleaning of raw records: keep flights not cancelled, type the
     numbers, fill the label and CRSElapsedTime, keep the raw categories (vocabularies
@@ -44,11 +50,13 @@ def clean_flights(records: DataFrame) -> DataFrame:
     return typed.select(*CLEAN_COLUMNS)
 
 
-def start_clean_flights(records: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def start_clean_flights(records: DataFrame, sink: str, checkpoint: str,
+                        every: str | None = None) -> StreamingQuery:
     """Append cleaned rows to a Parquet table; the file sink's log makes the appends
     exactly-once across restarts."""
-    return (clean_flights(records).writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
+    writer = (clean_flights(records).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, every).start(sink)
 
 
 def missing_totals(records: DataFrame) -> DataFrame:
@@ -61,7 +69,8 @@ def missing_totals(records: DataFrame) -> DataFrame:
     return records.agg(*aggs)
 
 
-def start_missing_counts(records: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def start_missing_counts(records: DataFrame, sink: str, checkpoint: str,
+                         every: str | None = None) -> StreamingQuery:
     """Keep per-column missing counts up to date in a table.
 
     The totals live in the streaming state (one row), so a restart continues them
@@ -75,20 +84,21 @@ def start_missing_counts(records: DataFrame, sink: str, checkpoint: str) -> Stre
         batch.selectExpr(f"stack({len(names)}, {parts}) AS (column, n_rows, n_missing)") \
             .write.mode("overwrite").parquet(sink)
 
-    return (missing_totals(records).writeStream.outputMode("complete")
-            .foreachBatch(publish).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = (missing_totals(records).writeStream.outputMode("complete")
+              .foreachBatch(publish).option("checkpointLocation", checkpoint))
+    return _trigger(writer, every).start()
 
 
 def start_scoring(reports: DataFrame, preparation: PreparationModel, model, sink: str,
-                  checkpoint: str) -> StreamingQuery:
+                  checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Score take-off reports as they arrive with a stored preparation and model,
     appending ``departure_id, reported_at, prediction`` rows to a table."""
     from tarmac.plans.models import SCORING_VECTOR, score_nullable
     prepared = preparation.prepare_for_scoring(reports, keep_col=SCORING_VECTOR)
     scored = score_nullable(model, prepared).select("departure_id", "reported_at", "prediction")
-    return (scored.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
+    writer = (scored.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, every).start(sink)
 
 
 def run_to_end(query: StreamingQuery) -> None:

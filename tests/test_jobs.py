@@ -75,3 +75,22 @@ def test_fit_on_train_ignores_test_categories(spark, sf0001):
     for i in ids:
         vec = rows[i].features.toArray()
         assert not vec[tail_start:].any()
+
+
+def test_stream_scoring_equals_batch(spark, sf0001):
+    from tarmac.plans import streams
+
+    batch = models.score_departures(spark, sf0001)
+    stream = streams.score_departures_stream(spark, sf0001)
+    again = streams.score_departures_stream(spark, sf0001)
+    assert again.count() == stream.count() == batch.count()
+    assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
+
+
+def test_clean_stream_equals_batch_cleaning(spark, sf0001):
+    from tarmac.plans import streams
+    from tarmac.streaming.jobs import clean_flights
+
+    stream = streams.clean_flights_stream(spark, sf0001)
+    batch = clean_flights(flight_records(spark, sf0001))
+    assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
