@@ -44,3 +44,34 @@ def test_cast_validation_counts(spark):
     assert report["DepTime"].n_noncanonical == 1  # 0005
     assert report["Cancelled"].n_noncanonical == 1  # 0.00
     assert report["Distance"].n_noncanonical == 1 and report["Distance"].n_rows == 6
+
+
+def _python_rule(text):
+    """The lenient integer rule written directly in Python, for comparison."""
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"[ \t\n\x0b\f\r]*([+-]?)(\d*)(?:\.(\d*))?[ \t\n\x0b\f\r]*", text)
+    if not m or not (m.group(2) or m.group(3)):
+        return None
+    value = int(m.group(1) + (m.group(2) or "0"))
+    return value if -2 ** 31 <= value < 2 ** 31 else None
+
+
+def test_lenient_int_matches_python_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pieces = st.sampled_from(["", " ", "\t", "+", "-", "0", "00", "7", "12", "2147483647",
+                              "2147483648", "9999999999", ".", ".5", "5.", "e", "NA", "x"])
+    texts = st.lists(st.lists(pieces, max_size=5).map("".join), min_size=1, max_size=40)
+
+    @settings(max_examples=25, deadline=None)
+    @given(texts)
+    def check(batch):
+        df = spark.createDataFrame([(t,) for t in batch], "t string")
+        got = [r.v for r in df.select(lenient_int("t").alias("v")).collect()]
+        assert got == [_python_rule(t) for t in batch]
+
+    check()

@@ -82,3 +82,16 @@ def test_preparation_plan_is_one_stage_without_python(spark, sf001):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEval" not in plan
     assert "Exchange" not in plan
     assert "PushedFilters: [IsNotNull(Cancelled), EqualTo(Cancelled,0)]" in plan
+
+
+def test_one_hot_blocks_sum_to_zero_or_one(spark, sf0001):
+    from tarmac.sources.tables import flight_records
+
+    raw = flight_records(spark, sf0001)
+    model, _ = fit_preparation(raw)
+    sizes = [model.block_sizes[c] for c in model.spec.categorical]
+    bounds = encoding.block_offsets(sizes, len(model.spec.numeric_features))
+    for r in model.transform(raw).select("features").collect():
+        x = r.features.toArray()
+        for start, k in zip(bounds, sizes):
+            assert x[start:start + k].sum() in (0.0, 1.0)
