@@ -68,11 +68,18 @@ def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
 
 
 def publish(spark: SparkSession, staged: str, final: str) -> bool:
-    """Move a fully written folder into place; False if another run got there first."""
+    """Move a fully written folder into place; False if another run got there first.
+
+    A rename onto an existing folder would move the staged folder inside it, so an
+    existing target is left alone and this run's own staged copy is discarded.
+    """
     fs, src = _fs_path(spark, staged)
     _, dst = _fs_path(spark, final)
+    if fs.exists(dst):
+        fs.delete(src, True)
+        return False
     fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst)) and bool(fs.exists(dst))
+    return bool(fs.rename(src, dst))
 
 
 def stored_once(spark: SparkSession, final: str, write) -> str:

@@ -30,3 +30,4 @@ def test_folds_balanced(spark):
     assert sorted(counts) == [0, 1, 2, 3, 4]
     for c in counts.values():
         assert abs(c / 50000 - 0.2) <= max(0.01, 3 / 50000 ** 0.5)
+
