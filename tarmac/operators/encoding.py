@@ -41,15 +41,19 @@ def vocabulary(kept: DataFrame, columns: Sequence[str] = FLIGHTS.categorical) ->
                          "n_rows")
 
 
-def collect_labels(vocab: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Vocabulary lists per column, in rank order (the fitted indexer's state)."""
-    rows = vocab.select("column", "value", "idx").collect()
+def labels_from_rows(rows, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Vocabulary lists per column, in rank order, from ``column, value, idx`` rows."""
     labels: dict[str, list[str]] = {c: [] for c in columns}
     for r in sorted(rows, key=lambda r: (r["column"], r["idx"])):
         labels[r["column"]].append(r["value"])
     return labels
 
 
+def collect_labels(vocab: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Vocabulary lists per column, in rank order (the fitted indexer's state)."""
+    return labels_from_rows(vocab.select("column", "value", "idx").collect(), columns)
+
+
 def indexer_models(labels: dict[str, list[str]], spec: FeatureSpec = FLIGHTS) -> list:
     """One ``StringIndexerModel`` per category; null and unseen values get index k."""
     return [

@@ -126,9 +126,12 @@ def fit_preparation(raw: DataFrame, spec: FeatureSpec = FLIGHTS,
     Returns the model and the vocabulary table with its counts.
     """
     kept = vocab_rows if vocab_rows is not None else raw.where(F.expr(spec.keep_condition))
-    vocab = encoding.vocabulary(kept.select(*spec.categorical), spec.categorical)
-    vocab = vocab.persist()
-    labels = encoding.collect_labels(vocab, spec.categorical)
+    # The vocabulary reaches the driver once (the fitted indexers hold it anyway);
+    # the returned table is built from those rows, so it is never recomputed.
+    rows = encoding.vocabulary(kept.select(*spec.categorical), spec.categorical).collect()
+    labels = encoding.labels_from_rows(rows, spec.categorical)
+    vocab = raw.sparkSession.createDataFrame(
+        [tuple(r) for r in rows], "column string, value string, idx int, n_rows bigint")
     stages = [
         FilterRows(condition=spec.keep_condition),
         LenientCast(intColumns=list(spec.int_columns), floatColumns=list(spec.float_columns)),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import evaluation, models, splitting
 from tarmac.plans.preparation import data_fingerprint, prepared_flights, stored_preparation
 from tarmac.plans.sqltext import PREPARED_NUMBERS_CTE, bucket_sql
-from tarmac.session import fresh_folder, job_folder, persisted, spread, stored_once
+from tarmac.session import fresh_folder, job_folder, persisted, stored_once
 from tarmac.sources.tables import departures
 from tarmac.spec import FLIGHTS
 
@@ -37,7 +37,7 @@ def stored_linear(spark: SparkSession, data_dir: str,
 
     def fit(path: str) -> None:
         rows = prepared if prepared is not None else prepared_with_split(spark, data_dir)
-        with persisted(spread(rows)) as cached:
+        with persisted(rows) as cached:
             fitted = models.linear_regression().fit(cached)
         fitted.write().save(os.path.join(path, "model"))
         models.objective_history(spark, fitted).write.parquet(os.path.join(path, "history"))
@@ -53,7 +53,7 @@ def stored_gbt(spark: SparkSession, data_dir: str,
 
     def fit(path: str) -> None:
         rows = prepared if prepared is not None else prepared_with_split(spark, data_dir)
-        with persisted(spread(rows.where(F.col("split") == "train"))) as train:
+        with persisted(rows.where(F.col("split") == "train")) as train:
             models.gbt_regressor().fit(train).write().save(path)
 
     path = stored_once(spark, job_folder(spark, "models", "gbt", data_fingerprint(data_dir)), fit)
@@ -67,7 +67,7 @@ def stored_fm(spark: SparkSession, data_dir: str,
     def fit(path: str) -> None:
         rows = prepared if prepared is not None else prepared_with_split(spark, data_dir)
         # Left uncached on purpose: the estimator caches its own converted rows.
-        train = spread(rows.where(F.col("split") == "train"))
+        train = rows.where(F.col("split") == "train")
         models.fm_regressor().fit(train).write().save(path)
 
     path = stored_once(spark, job_folder(spark, "models", "fm", data_fingerprint(data_dir)), fit)
@@ -138,7 +138,7 @@ def model_report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic net fitted on the training split only, predicting the test split."""
     prepared = prepared_with_split(spark, data_dir)
-    with persisted(spread(prepared.where(F.col("split") == "train"))) as train:
+    with persisted(prepared.where(F.col("split") == "train")) as train:
         fitted = models.linear_regression().fit(train)
     test = prepared.where(F.col("split") == "test")
     return fitted.transform(test).select(KEY, LABEL, "prediction")

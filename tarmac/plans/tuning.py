@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import models, splitting, tuning
 from tarmac.plans.models import SCORING_VECTOR, score_nullable
 from tarmac.plans.preparation import data_fingerprint, stored_preparation
-from tarmac.session import fingerprint, fresh_folder, job_folder, persisted, spread, stored_once
+from tarmac.session import fingerprint, fresh_folder, job_folder, persisted, stored_once
 from tarmac.sources.tables import departures, flight_records
 
 KEY = "flight_id"
@@ -51,7 +51,7 @@ def best_model(spark: SparkSession, data_dir: str) -> tuple[LinearRegressionMode
         prep = stored_preparation(spark, data_dir)
         est = models.linear_regression(best["reg_param"], best["elastic_net"], 100,
                                        best["standardization"])
-        with persisted(spread(prep.transform(flight_records(spark, data_dir)))) as rows:
+        with persisted(prep.transform(flight_records(spark, data_dir))) as rows:
             est.fit(rows).write().save(path)
 
     name = f"best_model-{best['reg_param']}-{best['elastic_net']}-{best['standardization']}"

@@ -99,10 +99,13 @@ def fingerprint(*items: object) -> str:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give iterative work at least one partition per core.
+    """Give the work on a freshly read table at least one partition per core.
 
-    A small Parquet file is a single split, which would run a 100-iteration fit
-    on one core.  Large inputs already have many splits and pass unchanged.
+    A small Parquet file is a single split, which would run the parsing, or a
+    100-iteration fit, on one core.  Large inputs already have many splits and pass
+    unchanged.  Apply it to a table scan only: counting the partitions of a plan
+    that contains a shuffle would run that shuffle.  DataFrames derived from a
+    spread scan by narrow steps keep its partitioning, so fits need no second call.
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
@@ -111,9 +114,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write a DataFrame as a Parquet table and read it back, cutting its lineage."""
+    """Write a DataFrame as a Parquet table and read it back (spread over the cores),
+    cutting its lineage."""
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return spread(df.sparkSession.read.parquet(path))
 
 
 @contextmanager
