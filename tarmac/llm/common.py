@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,3 +77,28 @@ def running_total(df: DataFrame, groups: list[str], bucket: Column, order: list[
 def hash_bucket(hashed: str, bits: int = 10) -> Column:
     """The leading bits of a 64-bit hash, in the order of the hash."""
     return F.shiftright(F.col(hashed), 64 - bits)
+
+
+#: Bits of a filter of hashes: 16 MB, whatever the number of hashes.
+FILTER_BITS = 27
+
+
+def hash_filter(df: DataFrame, hashed: str) -> np.ndarray:
+    """A bit set for each hash in a column, as bytes; its size doesn't grow with the data.
+
+    Readers test a hash by its low bits with :func:`in_filter`.  Other hashes may pass too,
+    so a filter only saves work, and an exact join has to follow.
+    """
+    bit = F.pmod(F.col(hashed), F.lit(1 << FILTER_BITS)) + 1
+    maps = (df.select(bit.alias("_bit")).groupBy(F.bitmap_bucket_number("_bit").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("bits")).collect())
+    bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    for row in maps:
+        bits[(row["bucket"] - 1) * 4096:row["bucket"] * 4096] = np.frombuffer(row["bits"], np.uint8)
+    return bits
+
+
+def in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes a filter lets pass."""
+    bit = hashes & ((1 << FILTER_BITS) - 1)
+    return bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import attach, saved, text_hash
+from tarmac.llm.common import attach, hash_filter, in_filter, saved, text_hash
 from tarmac.llm.components import connected_components
 
 #: Shared leading shingles that make a pair worth comparing.
@@ -58,6 +58,11 @@ def shingles(text: str, size: int) -> np.ndarray:
     return np.unique(mixed.view(np.int64))
 
 
+def _class_name(found: np.ndarray) -> np.int64:
+    """A hash of a whole set of shingles."""
+    return np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view(np.int64)
+
+
 def _least_overlap(count: Column | int, percent: int) -> Column:
     return F.ceil(F.lit(percent) * count / 100)
 
@@ -78,7 +83,7 @@ def document_classes(docs: DataFrame, size: int, percent: int, frequent: np.ndar
         for frame in frames:
             sets = [shingles(t, size) for t in frame["text"].fillna("")]
             yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "text_hash": frame["text_hash"], "n_shingles": [len(s) for s in sets],
-                                "class": [np.uint64(xxhash.xxh3_64_intdigest(s.tobytes())).view(np.int64) for s in sets],
+                                "class": [_class_name(s) for s in sets],
                                 "leading": [_leading(s, percent, frequent) for s in sets]})
 
     return docs.select("doc_id", "text", text_hash(F.col("text")).alias("text_hash")).mapInPandas(
@@ -161,6 +166,29 @@ class _Region:
                 self._link(one, rest)
 
 
+def _copy_key(name: Column, doc_id: Column) -> Column:
+    """A number that tells a class's chosen document from its other copies."""
+    return name.bitwiseXOR(F.coalesce(doc_id, F.lit(-1)))
+
+
+def _class_sets(docs: DataFrame, size: int, chosen: np.ndarray) -> DataFrame:
+    """``class`` and its ``shingles``, from documents that the filter of copy keys lets pass.
+
+    Texts are scanned again for this, so that only these sets are shuffled.
+    """
+    bits = docs.sparkSession.sparkContext.broadcast(chosen)
+
+    def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            sets = [shingles(t, size) for t in frame["text"].fillna("")]
+            name = np.array([_class_name(s) for s in sets], np.int64)
+            ids = frame["doc_id"].astype("Int64").to_numpy(np.int64, na_value=-1)
+            kept = np.flatnonzero(in_filter(bits.value, name ^ ids))
+            yield pd.DataFrame({"class": name[kept], "shingles": [sets[i] for i in kept]})
+
+    return docs.select("doc_id", "text").mapInPandas(find, "class long, shingles array<long>")
+
+
 def _exact_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all close classes; ``sets`` has class, region, blocks and shingles."""
 
@@ -196,13 +224,9 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     regions = saved(_regions(full, percent), "regions")
 
     named = full.groupBy("class").agg(F.min("doc_id").alias("_doc")).join(regions, F.col("class") == F.col("id"))
-    wanted = saved(named.select("_doc", "class", F.col("root").alias("region")), "region-documents")
-    hasher = F.pandas_udf(lambda texts: pd.Series([shingles(t, size) for t in texts.fillna("")]), "array<long>")
-    digest = F.pandas_udf(lambda sets: pd.Series([np.uint64(xxhash.xxh3_64_intdigest(np.asarray(s, np.int64).tobytes())).view(np.int64)
-                                                  for s in sets]), "long")
-    texts = docs.select("doc_id", "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["_doc"]))
-    sets = (texts.select("class", "region", hasher("text").alias("shingles")).where(digest("shingles") == F.col("class"))
-            .dropDuplicates(["class"]))
+    wanted = saved(named.select("class", F.col("root").alias("region"), _copy_key(F.col("class"), F.col("_doc")).alias("_key")),
+                   "region-classes")
+    sets = _class_sets(docs, size, hash_filter(wanted, "_key")).join(wanted.drop("_key"), "class").dropDuplicates(["class"])
     blocks = regions.groupBy(F.col("root").alias("region")).agg((F.floor(2 * (F.count("*") - 1) / _BLOCK) + 1).alias("_b"))
     blocks = blocks.select("region", F.when(F.col("_b") <= 2, 1).otherwise(F.col("_b")).alias("blocks"))
     links = _exact_links(sets.join(blocks, "region"), percent)

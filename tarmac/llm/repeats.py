@@ -22,10 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import attach, saved, text_hash
+from tarmac.llm.common import attach, hash_filter, in_filter, saved, text_hash
 
 _GRAM = 24                  # bytes of a seed
-_FILTER_BITS = 27           # of the filter of shared seeds; more false positives only cost time
 _CHUNK = 2_000_000          # bytes of text or segments handled at once
 _END = 0xFF                 # ends a segment; no UTF-8 text holds it
 _NOBODY = np.iinfo(np.int64).max
@@ -82,7 +81,7 @@ def _encoded(texts: pd.Series) -> list[bytes]:
 
 
 def shared_seeds(docs: DataFrame, length: int) -> np.ndarray:
-    """A bit for each hash of a seed that more than one document has."""
+    """A filter of the seeds that more than one document has."""
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in itertools.chain.from_iterable(map(_chunks, frames)):
@@ -94,13 +93,7 @@ def shared_seeds(docs: DataFrame, length: int) -> np.ndarray:
             yield pd.DataFrame({"seed": seed[first]})
 
     shared = docs.select("text").mapInPandas(find, "seed long").groupBy("seed").count().where("count > 1")
-    bit = F.pmod("seed", F.lit(1 << _FILTER_BITS)) + 1
-    maps = (shared.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
-    bits = np.zeros(1 << _FILTER_BITS - 3, np.uint8)
-    for row in maps:
-        bits[(row["bucket"] - 1) * 4096:row["bucket"] * 4096] = np.frombuffer(row["bits"], np.uint8)
-    return bits
+    return hash_filter(shared, "seed")
 
 
 def _followed(docs: DataFrame, length: int, bits, with_text: bool) -> DataFrame:
@@ -109,8 +102,7 @@ def _followed(docs: DataFrame, length: int, bits, with_text: bool) -> DataFrame:
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in itertools.chain.from_iterable(map(_chunks, frames)):
             data, owner, start, count, seed = text_segments(_encoded(part["text"]), length)
-            bit = seed & ((1 << _FILTER_BITS) - 1)
-            kept = np.flatnonzero(bits.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+            kept = np.flatnonzero(in_filter(bits.value, seed))
             sizes = np.array([len(t) for t in _encoded(part["text"])])
             at = (np.cumsum(sizes) - sizes)[owner[kept]] + start[kept] if len(kept) else kept
             texts = [data[a:a + n + length - 1] for a, n in zip(at.tolist(), count[kept].tolist())]
