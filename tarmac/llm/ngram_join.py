@@ -84,7 +84,7 @@ def document_classes(docs: DataFrame, size: int, percent: int, frequent: np.ndar
             sets = [shingles(t, size) for t in frame["text"].fillna("")]
             yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "text_hash": frame["text_hash"], "n_shingles": [len(s) for s in sets],
                                 "class": [_class_name(s) for s in sets],
-                                "leading": [_leading(s, percent, frequent) for s in sets]})
+                                "leading": pd.Series([_leading(s, percent, frequent) for s in sets], dtype=object)})
 
     return docs.select("doc_id", "text", text_hash(F.col("text")).alias("text_hash")).mapInPandas(
         measure, "doc_id long, text_hash long, n_shingles long, class long, leading array<long>")
@@ -184,7 +184,7 @@ def _class_sets(docs: DataFrame, size: int, chosen: np.ndarray) -> DataFrame:
             name = np.array([_class_name(s) for s in sets], np.int64)
             ids = frame["doc_id"].astype("Int64").to_numpy(np.int64, na_value=-1)
             kept = np.flatnonzero(in_filter(bits.value, name ^ ids))
-            yield pd.DataFrame({"class": name[kept], "shingles": [sets[i] for i in kept]})
+            yield pd.DataFrame({"class": name[kept], "shingles": pd.Series([sets[i] for i in kept], dtype=object)})
 
     return docs.select("doc_id", "text").mapInPandas(find, "class long, shingles array<long>")
 

@@ -109,7 +109,7 @@ def _followed(docs: DataFrame, length: int, bits, with_text: bool) -> DataFrame:
             ids = part["doc_id"].astype("Int64").to_numpy(np.int64, na_value=_NOBODY)
             found = {"doc_id": ids[owner[kept]]}
             if with_text:
-                yield pd.DataFrame({**found, "seed": seed[kept], "segment": texts})
+                yield pd.DataFrame({**found, "seed": seed[kept], "segment": pd.Series(texts, dtype=object)})
             else:
                 name = np.array([xxhash.xxh3_64_intdigest(t) for t in texts], np.uint64).view(np.int64)
                 yield pd.DataFrame({**found, "hash": part["hash"].to_numpy()[owner[kept]], "name": name, "start": start[kept]})

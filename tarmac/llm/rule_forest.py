@@ -58,9 +58,13 @@ def features(frame: pd.DataFrame) -> np.ndarray:
 
 
 class IsolationForest:
-    """Random trees over a bounded sample, kept as flat arrays."""
+    """Random trees over a bounded sample, kept as flat arrays.
 
-    def __init__(self, sample: np.ndarray, trees: int = 100, rows: int = 256, seed: int = 5):
+    Each tree sees few rows.  In larger ones, faults that many documents share would lie
+    close together and look usual.
+    """
+
+    def __init__(self, sample: np.ndarray, trees: int = 200, rows: int = 32, seed: int = 5):
         random = np.random.default_rng(seed)
         rows = min(rows, len(sample))
         self._depth = int(np.ceil(np.log2(max(rows, 2))))
@@ -118,7 +122,7 @@ def score_threshold(labelled: pd.DataFrame, most_lost: float) -> float:
     return int(np.argmax(gain)) / 1000 if gain.max() > 0 else 2.0
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, most_lost: float = 0.005) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, most_lost: float = 0.01) -> DataFrame:
     """``doc_id``, the statistics, ``base_failed``, ``score`` and ``kept`` of each document.
 
     The fixed rules reject fewer than 50 words, or more than half of the words in repeated
