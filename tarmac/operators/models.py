@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import StandardScaler, VectorAssembler, VectorSlicer
 from pyspark.ml.regression import (
     FMRegressionModel,
     FMRegressor,
@@ -52,6 +54,23 @@ def fm_regressor(seed: int = 42) -> FMRegressor:
                        solver="adamW", fitIntercept=True, fitLinear=True, tol=1e-6, seed=seed)
 
 
+def scaled_fm_regressor(width: int, seed: int = 42) -> Pipeline:
+    """The factorization machine after standardizing the numeric slots.
+
+    Clock times and flight numbers then weigh no more than the 0 and 1 of categories, and
+    the step can be 0.5, with which 100 iterations get close to the optimum.
+    """
+    n = len(FLIGHTS.numeric_features)
+    fm = fm_regressor(seed).setFeaturesCol("_scaled").setStepSize(0.5)
+    return Pipeline(stages=[
+        VectorSlicer(inputCol=FEATURES, outputCol="_numbers", indices=list(range(n))),
+        VectorSlicer(inputCol=FEATURES, outputCol="_categories", indices=list(range(n, width))),
+        StandardScaler(inputCol="_numbers", outputCol="_standard", withMean=True, withStd=True),
+        VectorAssembler(inputCols=["_standard", "_categories"], outputCol="_scaled"),
+        fm,
+    ])
+
+
 def linear_coefficients(spark: SparkSession, model: LinearRegressionModel) -> DataFrame:
     """``slot, coefficient``: one row per slot and slot -1 for the intercept."""
     rows = [(-1, float(model.intercept))]
@@ -170,3 +189,20 @@ def gbt_nodes(spark: SparkSession, model: GBTRegressionModel, saved_path: str) -
     return spark.createDataFrame(
         out, "tree int, weight double, node_id int, depth int, slot int, threshold double, "
              "left_child int, right_child int, prediction double")
+
+
+SCORING_VECTOR = "_features_any"
+
+
+def score_nullable(model, reports: DataFrame) -> DataFrame:
+    """Apply a regression model; rows whose features are null get a null prediction.
+
+    The model reads the always-set vector (unreadable numbers as NaN) and the
+    prediction is nulled where ``features`` is null, so batch and streaming
+    inputs are scored in one projection without splitting the rows.
+    """
+    scorer = model.copy()
+    scorer.setFeaturesCol(SCORING_VECTOR)
+    scored = scorer.transform(reports)
+    return scored.withColumn("prediction", F.when(F.col(FEATURES).isNotNull(),
+                                                  F.col("prediction"))).drop(SCORING_VECTOR)

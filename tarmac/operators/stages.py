@@ -38,30 +38,6 @@ class DropColumns(_Stage):
         return df.drop(*self.getOrDefault(self.columns))
 
 
-class AssignColumns(_Stage):
-    """Add or replace columns in order; each SQL expression sees earlier results."""
-
-    names = Param(Params._dummy(), "names", "output column names, in order",
-                  typeConverter=TypeConverters.toListString)
-    expressions = Param(Params._dummy(), "expressions", "SQL expressions, one per name",
-                        typeConverter=TypeConverters.toListString)
-
-    @keyword_only
-    def __init__(self, *, names=None, expressions=None):
-        super().__init__()
-        self._setDefault(names=[], expressions=[])
-        self._set(**self._input_kwargs)
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        names = self.getOrDefault(self.names)
-        exprs = self.getOrDefault(self.expressions)
-        if len(names) != len(exprs):
-            raise ValueError("names and expressions differ in length")
-        for name, text in zip(names, exprs):
-            df = df.withColumn(name, F.expr(text))
-        return df
-
-
 class FilterRows(_Stage):
     """Keep rows where a SQL condition is true; false and null remove the row."""
 

@@ -132,7 +132,8 @@ def cast_validation_counts(raw: DataFrame) -> DataFrame:
         if is_int:
             rendered = value.cast("string")
         else:
-            rendered = F.regexp_replace(value.cast("string"), r"\.0$", "")
+            plain = value.cast("string").cast("decimal(38,10)").cast("string")
+            rendered = F.regexp_replace(plain, r"\.?0+$", "")
         aggs += [
             F.count_if(text.isNull()).alias(f"{name}__null"),
             F.count_if(text == "NA").alias(f"{name}__na"),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.session import fresh_folder
+from tarmac.session import fresh_folder, persisted
 from tarmac.sources import delimited
 from tarmac.sources.tables import flight_csv_lines
 from tarmac.spec import EXTRACT_COLUMNS
@@ -26,14 +26,13 @@ def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     the well-formed rows, which are bound and written to their own table."""
     lines = flight_csv_lines(spark, data_dir)
     run = fresh_folder(spark, "runs", "quarantine")
-    bad = delimited.malformed_lines(lines)
-    bad.write.parquet(os.path.join(run, "quarantine"))
-    quarantined = spark.read.parquet(os.path.join(run, "quarantine"))
-    good = lines.join(quarantined.select("file_name", "line_no"), ["file_name", "line_no"],
-                      "left_anti")
-    delimited.bind_by_header(good, F.col("line_no") == 1).write.parquet(
-        os.path.join(run, "flights"))
-    return quarantined
+    fits = F.col("n_fields") == F.col("n_expected")
+    with persisted(delimited.counted_lines(lines)) as counted:
+        counted.where(~fits).select("file_name", "line_no", "n_fields", "n_expected").write.parquet(
+            os.path.join(run, "quarantine"))
+        head = delimited.headers(lines.where("line_no = 1"))
+        delimited.bind_fields(counted.where(fits), head).write.parquet(os.path.join(run, "flights"))
+    return spark.read.parquet(os.path.join(run, "quarantine"))
 
 
 CSV_MALFORMED_LINES_SQL = r"""

@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import FMRegressionModel, GBTRegressionModel, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import evaluation, models, splitting
-from tarmac.plans.preparation import data_fingerprint, prepared_flights, stored_preparation
+from tarmac.plans.preparation import history_fingerprint, prepared_flights, stored_preparation
 from tarmac.plans.sqltext import PREPARED_NUMBERS_CTE, bucket_sql
-from tarmac.session import fresh_folder, job_folder, persisted, stored_once
+from tarmac.session import fingerprint, fresh_folder, job_folder, persisted, rows_to_fit, stored_once
 from tarmac.sources.tables import departures
 from tarmac.spec import FLIGHTS
 
@@ -30,47 +31,56 @@ def prepared_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_flights(spark, data_dir).withColumn("split", splitting.split_label(KEY))
 
 
+def model_folder(spark: SparkSession, data_dir: str, name: str, estimator) -> str:
+    """Where a model lives: named by its flight records and by every setting of its fit."""
+    stages = estimator.getStages() if isinstance(estimator, Pipeline) else [estimator]
+    settings = [sorted((p.name, str(v)) for p, v in s.extractParamMap().items()) for s in stages]
+    return job_folder(spark, "models", name, history_fingerprint(spark, data_dir), fingerprint(*settings))
+
+
 def stored_linear(spark: SparkSession, data_dir: str,
                   prepared: DataFrame | None = None) -> tuple[LinearRegressionModel, str]:
     """Elastic net (0.3, 0.8, at most 10 iterations) on all prepared flights, stored
     with its objective history."""
+    estimator = models.linear_regression()
 
     def fit(path: str) -> None:
         rows = prepared if prepared is not None else prepared_with_split(spark, data_dir)
-        with persisted(rows) as cached:
-            fitted = models.linear_regression().fit(cached)
+        with persisted(rows_to_fit(rows)) as cached:
+            fitted = estimator.fit(cached)
         fitted.write().save(os.path.join(path, "model"))
         models.objective_history(spark, fitted).write.parquet(os.path.join(path, "history"))
 
-    folder = stored_once(spark, job_folder(spark, "models", "linear", data_fingerprint(data_dir)),
-                         fit)
+    folder = stored_once(spark, model_folder(spark, data_dir, "linear", estimator), fit)
     return LinearRegressionModel.load(os.path.join(folder, "model")), folder
 
 
 def stored_gbt(spark: SparkSession, data_dir: str,
                prepared: DataFrame | None = None) -> tuple[GBTRegressionModel, str]:
     """Five boosted trees fitted on the training split, stored for reuse."""
+    estimator = models.gbt_regressor()
 
     def fit(path: str) -> None:
         rows = prepared if prepared is not None else prepared_with_split(spark, data_dir)
-        with persisted(rows.where(F.col("split") == "train")) as train:
-            models.gbt_regressor().fit(train).write().save(path)
+        with persisted(rows_to_fit(rows.where(F.col("split") == "train"))) as train:
+            estimator.fit(train).write().save(path)
 
-    path = stored_once(spark, job_folder(spark, "models", "gbt", data_fingerprint(data_dir)), fit)
+    path = stored_once(spark, model_folder(spark, data_dir, "gbt", estimator), fit)
     return GBTRegressionModel.load(path), path
 
 
 def stored_fm(spark: SparkSession, data_dir: str,
               prepared: DataFrame | None = None) -> tuple[FMRegressionModel, str]:
     """The factorization machine fitted on the training split, stored for reuse."""
+    estimator = models.fm_regressor()
 
     def fit(path: str) -> None:
         rows = prepared if prepared is not None else prepared_with_split(spark, data_dir)
         # Left uncached on purpose: the estimator caches its own converted rows.
-        train = rows.where(F.col("split") == "train")
-        models.fm_regressor().fit(train).write().save(path)
+        train = rows_to_fit(rows.where(F.col("split") == "train"))
+        estimator.fit(train).write().save(path)
 
-    path = stored_once(spark, job_folder(spark, "models", "fm", data_fingerprint(data_dir)), fit)
+    path = stored_once(spark, model_folder(spark, data_dir, "fm", estimator), fit)
     return FMRegressionModel.load(path), path
 
 
@@ -130,7 +140,7 @@ def model_report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     A rerun replaces the report of the same data rather than adding to it; the
     folder is this library's own report location under the state root.
     """
-    target = job_folder(spark, "reports", "linear", data_fingerprint(data_dir))
+    target = job_folder(spark, "reports", "linear", history_fingerprint(spark, data_dir))
     model_report(spark, data_dir).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -138,7 +148,7 @@ def model_report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic net fitted on the training split only, predicting the test split."""
     prepared = prepared_with_split(spark, data_dir)
-    with persisted(prepared.where(F.col("split") == "train")) as train:
+    with persisted(rows_to_fit(prepared.where(F.col("split") == "train"))) as train:
         fitted = models.linear_regression().fit(train)
     test = prepared.where(F.col("split") == "test")
     return fitted.transform(test).select(KEY, LABEL, "prediction")
@@ -163,6 +173,24 @@ def fm_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(test).select(KEY, LABEL, "prediction")
 
 
+def stored_scaled_fm(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The factorization machine on standardized numbers, stored with its scaling."""
+    prepared = prepared_with_split(spark, data_dir)
+    estimator = models.scaled_fm_regressor(stored_preparation(spark, data_dir).feature_width)
+
+    def fit(path: str) -> None:
+        with persisted(rows_to_fit(prepared.where(F.col("split") == "train"))) as train:
+            estimator.fit(train).write().save(path)
+
+    return PipelineModel.load(stored_once(spark, model_folder(spark, data_dir, "scaled_fm", estimator), fit))
+
+
+def fm_scaled_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions of the factorization machine on standardized numeric features."""
+    test = prepared_with_split(spark, data_dir).where(F.col("split") == "test")
+    return stored_scaled_fm(spark, data_dir).transform(test).select(KEY, LABEL, "prediction")
+
+
 def fm_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept, linear weights and factors of the stored factorization machine."""
     _, path = stored_fm(spark, data_dir)
@@ -177,30 +205,13 @@ def score_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prep = stored_preparation(spark, data_dir)
     model, _ = stored_fm(spark, data_dir)
-    reports = prep.prepare_for_scoring(departures(spark, data_dir), keep_col=SCORING_VECTOR)
-    scored = score_nullable(model, reports).select("departure_id", "reported_at", "prediction")
+    reports = prep.prepare_for_scoring(departures(spark, data_dir), keep_col=models.SCORING_VECTOR)
+    scored = models.score_nullable(model, reports).select("departure_id", "reported_at", "prediction")
     target = fresh_folder(spark, "scores", "departures")
     scored.write.parquet(target)
     return spark.read.parquet(target)
 
 
-SCORING_VECTOR = "_features_any"
-
-
-def score_nullable(model, reports: DataFrame) -> DataFrame:
-    """Apply a regression model; rows whose features are null get a null prediction.
-
-    The model reads the always-set vector (unreadable numbers as NaN) and the
-    prediction is nulled where ``features`` is null, so batch and streaming
-    inputs are scored in one projection without splitting the rows.
-    """
-    scorer = model.copy()
-    scorer.setFeaturesCol(SCORING_VECTOR)
-    scored = scorer.transform(reports)
-    return scored.withColumn("prediction", F.when(F.col(FLIGHTS.features_col).isNotNull(),
-                                                  F.col("prediction"))).drop(SCORING_VECTOR)
-
-
 # Evaluation of scored tables.
 
 def regression_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

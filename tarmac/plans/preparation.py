@@ -12,29 +12,28 @@ from tarmac.operators import encoding, splitting
 from tarmac.operators.preparation import PreparationModel, fit_preparation
 from tarmac.plans.sqltext import PREPARED_NUMBERS_CTE, VOCABULARY_CTE, bucket_sql
 from tarmac.session import file_stamp, fingerprint, job_folder, stored_once
-from tarmac.sources.tables import departures, flight_records, table_path
+from tarmac.sources.tables import FLIGHT_RECORDS, departures, flight_records, table_path
 from tarmac.spec import FLIGHTS
 
 KEY = "flight_id"
 
 
 # Bumped whenever stored fitted state would change meaning, so old state is not reused.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
-def data_fingerprint(data_dir: str) -> str:
-    """Identity of a data folder's input tables, for naming stored fitted state."""
-    spark = SparkSession.getActiveSession()
-    parts: list[object] = [STATE_VERSION, data_dir.rstrip("/")]
-    for name in ("flight_records", "departures", "flight_csv_lines"):
-        parts += [name, file_stamp(spark, table_path(data_dir, name))]
-    return fingerprint(*parts)
+def history_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Identity of a data folder's flight records, for naming state fitted on them.
+
+    Take-off reports and delimited lines are no part of it: nothing is fitted on them.
+    """
+    return fingerprint(STATE_VERSION, data_dir.rstrip("/"), file_stamp(spark, table_path(data_dir, FLIGHT_RECORDS)))
 
 
 def stored_preparation_path(spark: SparkSession, data_dir: str) -> str:
     """Folder of the preparation fitted on a data set's flight records, fitting and
     storing it the first time: the pipeline and, beside it, the vocabulary table."""
-    folder = job_folder(spark, "preparation", data_fingerprint(data_dir))
+    folder = job_folder(spark, "preparation", history_fingerprint(spark, data_dir))
 
     def fit_and_save(path: str) -> None:
         model, vocab = fit_preparation(flight_records(spark, data_dir))

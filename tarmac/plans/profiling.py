@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import encoding, profiling
+from tarmac.operators import profiling
 from tarmac.plans.preparation import prepared_flights, stored_preparation
 from tarmac.plans.sqltext import PREPARED_NUMBERS_CTE, VOCABULARY_CTE
 from tarmac.sources.tables import departures, flight_records
@@ -54,14 +54,16 @@ FROM names n LEFT JOIN long l USING ("column") GROUP BY n."column\""""
 def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values, nulls and the most frequent value per category, kept flights only.
 
-    The counts come from the same map-side-combined aggregation as the
-    vocabularies; the top value is the rank-0 entry.
+    Values are counted before any shuffle; of equally frequent ones the first in byte
+    order is the top value.
     """
     kept = flight_records(spark, data_dir).where(F.expr(FLIGHTS.keep_condition))
-    vocab = encoding.vocabulary(kept, FLIGHTS.categorical)
-    per_column = vocab.groupBy("column").agg(
+    values = kept.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in FLIGHTS.categorical])).alias("v")).select("v.*")
+    counts = values.where("value IS NOT NULL").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+    per_column = counts.groupBy("column").agg(
         F.count(F.lit(1)).alias("n_distinct"),
-        F.max_by(F.struct("value", "n_rows"), -F.col("idx")).alias("top"))
+        F.min(F.struct((-F.col("n_rows")).alias("rank"), "value", "n_rows")).alias("top"))
     nulls = kept.agg(*[F.count_if(F.col(c).isNull()).alias(f"{c}__n_null")
                        for c in FLIGHTS.categorical])
     nulls = profiling._unpivot(nulls, FLIGHTS.categorical, ["n_null"])

@@ -119,3 +119,25 @@ WITH t AS (SELECT Origin, Dest, CAST({lenient_int_sql('ArrDelay')} AS DOUBLE) AS
 SELECT Origin, Dest, count(*) AS n_flights, count(arr) AS n_delay, avg(arr) AS mean_arr_delay,
        stddev_samp(arr) AS stddev_arr_delay, avg(dep) AS mean_dep_delay
 FROM t GROUP BY Origin, Dest"""
+
+
+def delay_by_carrier_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay per carrier and flight month: the carrier effect and its season.
+
+    Flights whose delay can't be read (diverted ones) count as flights, not as delays.
+    """
+    kept = flight_records(spark, data_dir).where(F.expr(FLIGHTS.keep_condition))
+    rows = kept.select("UniqueCarrier", lenient_int("Year").alias("Year"),
+                       lenient_int("Month").alias("Month"), lenient_int("ArrDelay").alias("delay"))
+    return rows.groupBy("UniqueCarrier", "Year", "Month").agg(
+        F.count(F.lit(1)).alias("n_flights"), F.count("delay").alias("n_delays"),
+        F.avg("delay").alias("mean_arr_delay"),
+        F.when(F.count("delay") > 1, F.stddev_samp("delay")).alias("stddev_arr_delay"))
+
+
+DELAY_BY_CARRIER_MONTH_SQL = f"""
+WITH rows AS (SELECT UniqueCarrier, {lenient_int_sql('Year')} AS y, {lenient_int_sql('Month')} AS m,
+                     {lenient_int_sql('ArrDelay')} AS delay FROM flight_records WHERE Cancelled = '0')
+SELECT UniqueCarrier, y AS "Year", m AS "Month", count(*) AS n_flights, count(delay) AS n_delays,
+       avg(delay) AS mean_arr_delay, stddev_samp(delay) AS stddev_arr_delay
+FROM rows GROUP BY ALL"""

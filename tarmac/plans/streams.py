@@ -1,7 +1,7 @@
 """Streaming jobs over the input tables, run until the available data is consumed.
 
-Each job keeps its table and checkpoint in a folder named after the data, so
-running it again resumes from the checkpoint and adds nothing twice.
+Each job keeps its table and checkpoint in a folder named after its source's path, so
+running it again, also after more files have landed, reads only what is new.
 """
 
 from __future__ import annotations
@@ -9,17 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.plans.models import stored_fm
-from tarmac.plans.preparation import data_fingerprint, stored_preparation
-from tarmac.session import job_folder
+from tarmac.plans.preparation import stored_preparation
+from tarmac.session import fingerprint, job_folder
 from tarmac.sources.tables import DEPARTURES, FLIGHT_RECORDS, table_path
 from tarmac.streaming import jobs
 
 
+#: Files that one micro-batch reads at most.
+MAX_FILES = 1000
+
+
+def _folder(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
+    return job_folder(spark, "streams", job, fingerprint(table_path(data_dir.rstrip("/"), table)))
+
+
 def clean_flights_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned flights appended as records land; the table read back."""
     table, checkpoint = jobs.stream_folders(
-        job_folder(spark, "streams", "clean_flights", data_fingerprint(data_dir)))
-    records = jobs.file_stream(spark, table_path(data_dir, FLIGHT_RECORDS))
+        _folder(spark, "clean_flights", data_dir, FLIGHT_RECORDS))
+    records = jobs.file_stream(spark, table_path(data_dir, FLIGHT_RECORDS), MAX_FILES)
     jobs.run_to_end(jobs.start_clean_flights(records, table, checkpoint))
     return spark.read.parquet(table)
 
@@ -27,8 +35,8 @@ def clean_flights_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running missing-value counts per raw column; the totals table read back."""
     table, checkpoint = jobs.stream_folders(
-        job_folder(spark, "streams", "missing_counts", data_fingerprint(data_dir)))
-    records = jobs.file_stream(spark, table_path(data_dir, FLIGHT_RECORDS))
+        _folder(spark, "missing_counts", data_dir, FLIGHT_RECORDS))
+    records = jobs.file_stream(spark, table_path(data_dir, FLIGHT_RECORDS), MAX_FILES)
     jobs.run_to_end(jobs.start_missing_counts(records, table, checkpoint))
     return spark.read.parquet(table)
 
@@ -38,7 +46,7 @@ def score_departures_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = stored_preparation(spark, data_dir)
     model, _ = stored_fm(spark, data_dir)
     table, checkpoint = jobs.stream_folders(
-        job_folder(spark, "streams", "score_departures", data_fingerprint(data_dir)))
-    reports = jobs.file_stream(spark, table_path(data_dir, DEPARTURES))
+        _folder(spark, "score_departures", data_dir, DEPARTURES))
+    reports = jobs.file_stream(spark, table_path(data_dir, DEPARTURES), MAX_FILES)
     jobs.run_to_end(jobs.start_scoring(reports, prep, model, table, checkpoint))
     return spark.read.parquet(table)

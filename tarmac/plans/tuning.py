@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import models, splitting, tuning
-from tarmac.plans.models import SCORING_VECTOR, score_nullable
-from tarmac.plans.preparation import data_fingerprint, stored_preparation
-from tarmac.session import fingerprint, fresh_folder, job_folder, persisted, stored_once
+from tarmac.plans.preparation import history_fingerprint, stored_preparation
+from tarmac.session import fingerprint, fresh_folder, job_folder, persisted, rows_to_fit, stored_once
 from tarmac.sources.tables import departures, flight_records
 
 KEY = "flight_id"
@@ -19,7 +18,7 @@ KEY = "flight_id"
 
 def _grid_folder(spark: SparkSession, data_dir: str) -> str:
     """State of the grid searches over one data set: rows, fold scores, grids, refits."""
-    return job_folder(spark, "tuning", fingerprint(data_fingerprint(data_dir), "folds=5"))
+    return job_folder(spark, "tuning", fingerprint(history_fingerprint(spark, data_dir), "folds=5"))
 
 
 def _grid(spark: SparkSession, data_dir: str, settings) -> DataFrame:
@@ -51,7 +50,7 @@ def best_model(spark: SparkSession, data_dir: str) -> tuple[LinearRegressionMode
         prep = stored_preparation(spark, data_dir)
         est = models.linear_regression(best["reg_param"], best["elastic_net"], 100,
                                        best["standardization"])
-        with persisted(prep.transform(flight_records(spark, data_dir))) as rows:
+        with persisted(rows_to_fit(prep.transform(flight_records(spark, data_dir)))) as rows:
             est.fit(rows).write().save(path)
 
     name = f"best_model-{best['reg_param']}-{best['elastic_net']}-{best['standardization']}"
@@ -63,8 +62,8 @@ def cv_best_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the take-off reports with the refitted best setting; written as a table."""
     model, _ = best_model(spark, data_dir)
     prep = stored_preparation(spark, data_dir)
-    reports = prep.prepare_for_scoring(departures(spark, data_dir), keep_col=SCORING_VECTOR)
-    scored = score_nullable(model, reports).select("departure_id", "prediction")
+    reports = prep.prepare_for_scoring(departures(spark, data_dir), keep_col=models.SCORING_VECTOR)
+    scored = models.score_nullable(model, reports).select("departure_id", "prediction")
     target = fresh_folder(spark, "scores", "cv_best")
     scored.write.parquet(target)
     return spark.read.parquet(target)

@@ -1,17 +1,14 @@
 """Where jobs keep what they write: stored models, tables and stream checkpoints.
 
-Everything goes under the shared folder the cluster names in
-``spark.checkpoint.dir``.  Only a local session without that setting gets a
-private temporary folder, so tests and notebooks work out of the box; on a
-cluster the setting is required, since a machine-local folder would not survive
-the loss of an executor or be visible to the others.
+Everything goes under the shared folder that ``spark.checkpoint.dir`` names.  The
+setting is required: a machine-local folder would not survive the loss of an
+executor or be visible to the others.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,13 +23,7 @@ def state_root(spark: SparkSession) -> str:
     """The shared root folder for this library's outputs and checkpoints."""
     root = spark.conf.get(_CONF, None)
     if not root:
-        sc = spark.sparkContext
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {_CONF} to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="tarmac-")
-        spark.conf.set(_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        raise RuntimeError(f"set {_CONF} to a folder shared by all executors")
     return root
 
 
@@ -79,7 +70,12 @@ def publish(spark: SparkSession, staged: str, final: str) -> bool:
         fs.delete(src, True)
         return False
     fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst))
+    if not fs.rename(src, dst):
+        if fs.exists(dst):
+            fs.delete(src, True)
+            return False
+        raise OSError(f"could not move {staged} to {final}")
+    return True
 
 
 def stored_once(spark: SparkSession, final: str, write) -> str:
@@ -98,26 +94,25 @@ def fingerprint(*items: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give the work on a freshly read table at least one partition per core.
+#: Partitions of the rows of a fit, unless ``spark.tarmac.fitPartitions`` says otherwise.
+FIT_PARTITIONS = 32
 
-    A small Parquet file is a single split, which would run the parsing, or a
-    100-iteration fit, on one core.  Large inputs already have many splits and pass
-    unchanged.  Apply it to a table scan only: counting the partitions of a plan
-    that contains a shuffle would run that shuffle.  DataFrames derived from a
-    spread scan by narrow steps keep its partitioning, so fits need no second call.
+
+def rows_to_fit(df: DataFrame, key: str = "flight_id") -> DataFrame:
+    """Rows in a fixed number of partitions by a hash of their key, sorted within each.
+
+    Sums of floating-point numbers and sampled tree splits depend on how rows are dealt
+    out.  Dealt out this way, the same rows give the same model whatever files they came
+    from and however many cores the cluster has.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+    n = int(df.sparkSession.conf.get("spark.tarmac.fitPartitions", str(FIT_PARTITIONS)))
+    return df.repartition(n, key).sortWithinPartitions(key)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write a DataFrame as a Parquet table and read it back (spread over the cores),
-    cutting its lineage."""
+    """Write a DataFrame as a Parquet table and read it back, cutting its lineage."""
     df.write.parquet(path)
-    return spread(df.sparkSession.read.parquet(path))
+    return df.sparkSession.read.parquet(path)
 
 
 @contextmanager

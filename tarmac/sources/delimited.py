@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
 from pyspark.ml.linalg import VectorUDT
 
+from tarmac.session import fresh_folder
 from tarmac.spec import EXTRACT_COLUMNS
 
 # A comma followed by an even number of double quotes up to the end of the line,
@@ -41,29 +42,24 @@ def _unquote_or_null(field: Column) -> Column:
     return F.when(field.isNull() | (field == ""), F.lit(None).cast("string")).otherwise(value)
 
 
-def headers(lines: DataFrame, is_header: Column) -> DataFrame:
-    """``file_name, names``: each file's header split into column names, one per file
+def headers(lines: DataFrame) -> DataFrame:
+    """``file_name, names``: each file's header line split into column names, one per file
     (a repeated copy of a header line is kept once)."""
-    return (lines.where(is_header).select(
-        "file_name", F.split(F.col("line"), ",", -1).alias("names"))
-        .dropDuplicates(["file_name"]))
+    return (lines.select("file_name", F.split(F.col("line"), ",", -1).alias("names"))
+            .dropDuplicates(["file_name"]))
 
 
-def bind_by_header(lines: DataFrame, is_header: Column,
-                   columns: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
-    """Rows of ``file_name`` and ``columns`` (all text) from ``file_name, line`` rows.
-
-    Header lines are those where ``is_header`` holds; empty lines give no row.  A
-    field is bound by the position of its column's name in its file's header;
-    double quotes around a field are removed and an empty field is null; a short
-    line leaves its missing trailing columns null.  The header side has one row
-    per file, so the join is broadcast once Spark has measured it small, and
-    otherwise stays a sort-merge join with skew splitting.
+def bind_fields(data: DataFrame, head: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
+    """Rows of ``file_name`` and ``columns`` (all text) from the data lines of files.
+
+    ``data`` holds ``file_name, line`` without header lines, ``head`` what :func:`headers`
+    gives.  Empty lines give no row.  A field is bound by the position of its column's name
+    in its file's header, whatever else the header names; a column that the header lacks is
+    null.  Double quotes around a field are removed, an empty field is null, and a short
+    line leaves its missing trailing columns null.
     """
-    head = headers(lines, is_header)
-    data = (lines.where(~is_header & (F.col("line") != ""))
-            .select("file_name", split_fields(F.col("line")).alias("fields")))
-    bound = data.join(head, "file_name", "inner")
+    fields = data.where(F.col("line") != "").select("file_name", split_fields(F.col("line")).alias("fields"))
+    bound = fields.join(head, "file_name", "inner")
     out = [F.col("file_name")]
     for c in columns:
         pos = F.array_position(F.col("names"), c)
@@ -72,49 +68,71 @@ def bind_by_header(lines: DataFrame, is_header: Column,
     return bound.select(*out)
 
 
-def looks_like_header(line: Column, columns: Sequence[str] = EXTRACT_COLUMNS) -> Column:
-    """True for a line made only of expected column names (the first line of a file)."""
-    names = F.split(line, ",", -1)
-    expected = F.array(*[F.lit(c) for c in columns])
-    return (F.size(F.array_except(names, expected)) == 0) & (F.size(names) > 1)
+def bind_by_header(lines: DataFrame, is_header: Column,
+                   columns: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
+    """:func:`bind_fields` for lines among which ``is_header`` tells the headers."""
+    return bind_fields(lines.where(~is_header), headers(lines.where(is_header)), columns)
+
+
+def _file_name(df: DataFrame) -> DataFrame:
+    """``file_name`` from the partition folder that holds a file's parts, else from the file."""
+    if "file_name" in df.columns:
+        return df
+    return df.withColumn("file_name", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
 
 
 def read_extract_files(spark: SparkSession, path: str | Sequence[str],
                        columns: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
     """Read a folder, glob or list of extract files as one source, every column text.
 
-    The header of each file is recognised by its content, so files may be split
-    into several parts and their lines read in any order.  ``file_name`` is the
-    name of the file (or of the partition folder that holds its parts).
-    """
-    text = spark.read.text(path)
-    if "file_name" not in text.columns:
-        text = text.withColumn(
-            "file_name", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
-    lines = text.select("file_name", F.col("value").alias("line"))
-    return bind_by_header(lines, looks_like_header(F.col("line"), columns), columns)
-
+    The first line of every file is its header; all other lines are data, also if they
+    repeat header text.  ``file_name`` is the name of the file (or of the partition folder
+    that holds its parts, each with the header).
 
-def stage_lines_as_files(lines: DataFrame, folder: str) -> None:
+    The headers, one small row per file, are stored first.  Spark then knows their size
+    and sends them to the data lines, which stay where they are.
+    """
+    found = ["file_name string"] if "file_name" in spark.read.text(path).columns else []
+    first = (_file_name(spark.read.schema(", ".join(["value string", *found])).text(path))
+             .where(F.col("_metadata.file_block_start") == 0)
+             .select("file_name", F.col("_metadata.file_path").alias("part"), "value", F.monotonically_increasing_id().alias("at"))
+             .groupBy("file_name", "part").agg(F.min_by("value", "at").alias("line")))
+    stored = fresh_folder(spark, "headers")
+    headers(first).write.parquet(stored)
+    # Read as one column that no separator or quote ever cuts; the reader skips first lines.
+    data = (spark.read.schema(", ".join(["line string", *found])).option("header", True).option("sep", "\u0001")
+            .option("quote", "").option("escape", "\u0002").csv(path))
+    return bind_fields(_file_name(data).select("file_name", "line"), spark.read.parquet(stored), columns)
+
+
+def stage_lines_as_files(lines: DataFrame, folder: str, part_lines: int = 1_000_000) -> None:
     """Write ``file_name, line_no, line`` rows as text files, one folder per file name.
 
-    Each task writes its own rows of a file in line order, so no shuffle is
-    needed and a very large file is written by many tasks in parallel.
+    A file of many lines becomes several parts of at most ``part_lines``, each starting with
+    the header, so no task writes more than that.
     """
-    (lines.sortWithinPartitions("file_name", "line_no")
-     .select("file_name", "line")
-     .write.partitionBy("file_name").text(folder))
+    part = F.expr(f"(line_no - 2) div {part_lines}")
+    last = lines.groupBy("file_name").agg(F.greatest(F.max(part), F.lit(0)).alias("_last"))
+    head = (lines.where("line_no = 1").join(last, "file_name")
+            .select("file_name", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_last").cast("long"))).alias("_part"), "line_no", "line"))
+    data = lines.where("line_no > 1").select("file_name", part.cast("long").alias("_part"), "line_no", "line")
+    rows = head.unionByName(data)
+    (rows.repartition("file_name", "_part").sortWithinPartitions("file_name", "_part", "line_no")
+     .select("file_name", "_part", "line").write.partitionBy("file_name", "_part").text(folder))
+
+
+def counted_lines(lines: DataFrame) -> DataFrame:
+    """Non-empty data lines with ``n_fields`` and their header's count, ``n_expected``."""
+    head = lines.where(F.col("line_no") == 1).select(
+        "file_name", field_count(F.col("line")).alias("n_expected"))
+    data = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
+    return data.withColumn("n_fields", field_count(F.col("line"))).join(head, "file_name")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, n_fields, n_expected`` for non-empty data lines whose
     field count differs from their file's header."""
-    head = lines.where(F.col("line_no") == 1).select(
-        "file_name", field_count(F.col("line")).alias("n_expected"))
-    data = lines.where((F.col("line_no") != 1) & (F.col("line") != "")).select(
-        "file_name", "line_no", field_count(F.col("line")).alias("n_fields"))
-    return (data.join(head, "file_name", "inner")
-            .where(F.col("n_fields") != F.col("n_expected"))
+    return (counted_lines(lines).where(F.col("n_fields") != F.col("n_expected"))
             .select("file_name", "line_no", "n_fields", "n_expected"))
 
 
@@ -123,7 +141,7 @@ def header_check(lines: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS) ->
 
     ``position`` is the 1-based place in the header (null when absent).
     """
-    head = headers(lines, F.col("line_no") == 1)
+    head = headers(lines.where("line_no = 1"))
     present = head.select("file_name", F.posexplode("names").alias("p", "column")).groupBy(
         "file_name", "column").agg((F.min("p") + 1).cast("int").alias("position"))
     expected = head.select("file_name", F.explode(F.array(*[F.lit(c) for c in columns]))
@@ -148,6 +166,7 @@ def write_delimited(df: DataFrame, target: str) -> None:
         out.append(c.alias(field.name))
     (df.select(*out).write.mode("errorifexists")
      .option("header", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .csv(target))
 

@@ -6,8 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.session import spread
-
 FLIGHT_RECORDS = "flight_records"
 DEPARTURES = "departures"
 FLIGHT_CSV_LINES = "flight_csv_lines"
@@ -23,9 +21,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw extract rows; a table with fewer splits than cores is spread over them,
-    since every job over it does per-row parsing work."""
-    return spread(read_table(spark, data_dir, FLIGHT_RECORDS))
+    """The raw extract rows."""
+    return read_table(spark, data_dir, FLIGHT_RECORDS)
 
 
 def departures(spark: SparkSession, data_dir: str) -> DataFrame:

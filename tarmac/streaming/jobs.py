@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.numbers import is_missing_text
 from tarmac.operators import cleaning
+from tarmac.operators.models import SCORING_VECTOR, score_nullable
 from tarmac.operators.preparation import PreparationModel
 from pyspark.sql.types import StringType
 
@@ -93,7 +94,6 @@ def start_scoring(reports: DataFrame, preparation: PreparationModel, model, sink
                   checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Score take-off reports as they arrive with a stored preparation and model,
     appending ``departure_id, reported_at, prediction`` rows to a table."""
-    from tarmac.plans.models import SCORING_VECTOR, score_nullable
     prepared = preparation.prepare_for_scoring(reports, keep_col=SCORING_VECTOR)
     scored = score_nullable(model, prepared).select("departure_id", "reported_at", "prediction")
     writer = (scored.writeStream.format("parquet").outputMode("append")

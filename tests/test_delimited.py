@@ -85,3 +85,40 @@ def test_headerless_round_trip_and_refusal(spark, tmp_path):
                    for f in os.listdir(target) if f.startswith("part-"))
     with pytest.raises(Exception):
         delimited.write_delimited(df, target)
+
+
+def test_first_line_is_the_header_whatever_it_says(spark, tmp_path):
+    # Made-up files: one with an extra column name, one that repeats its header as data.
+    extra = tmp_path / "in" / "extra.csv"
+    extra.parent.mkdir()
+    extra.write_text("Gate,Year,Origin,Nonsense\nB1,2008,  ORD ,x\nB2,2007,\"ATL\",y\n")
+    (tmp_path / "in" / "repeated.csv").write_text("Year,Month\nYear,Month\n2008,3\n\n")
+    out = delimited.read_extract_files(spark, str(tmp_path / "in"))
+    rows = sorted((r.file_name, r.Year, r.Month, r.Origin) for r in out.collect() if r.file_name == "extra.csv")
+    assert rows == [("extra.csv", "2007", None, "ATL"), ("extra.csv", "2008", None, "  ORD ")]
+    rows = sorted((r.Year, r.Month) for r in out.collect() if r.file_name == "repeated.csv")
+    assert rows == [("2008", "3"), ("Year", "Month")]
+
+
+def test_numeric_file_names_stay_text_and_long_files_are_parted(spark, tmp_path):
+    rows = [("2007", 1, "Year,Month")] + [("2007", i, f"2007,{i}") for i in range(2, 24)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    folder = str(tmp_path / "landing")
+    delimited.stage_lines_as_files(lines, folder, part_lines=5)
+    out = delimited.read_extract_files(spark, folder)
+    assert dict(out.dtypes)["file_name"] == "string"
+    assert sorted(int(r.Month) for r in out.collect()) == list(range(2, 24))
+    assert {r.file_name for r in out.collect()} == {"2007"}
+
+
+def test_data_lines_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Year,Month\n2008,3\n")
+    out = delimited.read_extract_files(spark, str(tmp_path / "a.csv"))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "hashpartitioning" not in plan
+
+
+def test_padded_text_survives_writing(spark, tmp_path):
+    df = spark.createDataFrame([(" a ", 1)], "s string, n int")
+    delimited.write_delimited(df, str(tmp_path / "out"))
+    assert delimited.read_delimited_table(spark, str(tmp_path / "out"), df.schema).first().s == " a "
