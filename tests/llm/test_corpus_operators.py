@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -71,14 +70,14 @@ def test_personal_data(spark):
     docs = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, prose(8, 300))] + [(9, "token = \"0a1b2c3d4e5f60718293a4b5\"")] * 30,
                                  "doc_id long, text string")
     found = {r.doc_id: [(personal_data.KINDS[s.kind], text[s.start:s.end]) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
-    assert found[1] == [("email", "a.b+c@ex-1.example.com"), ("email", "@z.org"[1:] and "x@@z.org"[0:0])][:1] + [
-        ("ip", "10.0.0.255"), ("ip", "1.2.3.4"), ("card", "4539 1488 0343 6467"), ("phone", "+1 (212) 555-0100"), ("secret", "9f8e7d6c5b4a39281706")]
+    assert found[1] == [
+        ("email", "a.b+c@ex-1.example.com"), ("ip", "10.0.0.255"), ("ip", "1.2.3.4"), ("card", "4539 1488 0343 6467"), ("phone", "+1 (212) 555-0100"), ("secret", "9f8e7d6c5b4a39281706")]
     assert found[2] == found[3] == found[4] == []
     assert len(found[9]) == 1
 
 
 def test_rule_statistics_and_verdicts(spark, docs, no_docs):
-    stats = rule_forest.text_statistics(__import__("pandas").Series(["a b c a b c #\n\nx y\nx y", None]))
+    stats = rule_forest.text_statistics(pd.Series(["a b c a b c #\n\nx y\nx y", None]))
     assert stats.iloc[0][["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]].tolist() == [9, 13, 1, 1, 6]
     assert not stats.iloc[1].any()
     good = [(i, prose(i, 120), 1) for i in range(300)]
