@@ -4,31 +4,79 @@ Categories are learned one after the other.  The model of a later category also
 likely the earlier ones are.  While training, these probabilities come from models that
 haven't seen the row (out-of-fold), so later models learn to trust them no more than they
 deserve on new texts.
+
+A text is described by its distinct words and by how they begin, so inflected and compound
+forms of a word count with it.  Both are hashed into a fixed number of features.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import saved
+#: Hashed features, and letters of a word's beginning.
+_FEATURES, _BEGINNING = 1 << 18, 5
+
 
+def text_features(text: Column) -> Column:
+    """The numbers of a text's features; none for null."""
+    words = F.array_distinct(F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"), lambda w: w != ""))
+    begins = F.transform(F.filter(words, lambda w: F.length(w) >= _BEGINNING), lambda w: F.concat(F.substring(w, 1, _BEGINNING), F.lit("-")))
+    return F.array_distinct(F.transform(F.concat(words, begins), lambda w: F.pmod(F.xxhash64(w), F.lit(_FEATURES)).cast("int")))
 
-def _words(text: Column) -> Column:
-    """The runs of letters in lower case; no words for null."""
-    return F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
+
+class LinearModel:
+    """A sparse logistic regression on hashed features and the probabilities of earlier categories."""
+
+    def __init__(self, found: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray, steps: int = 200, penalty: float = 0.015):
+        """Each weight has its own step size, from the slopes that it has met so far.
+
+        The penalty on weights falls with the root of the number of rows, as chance does.
+        """
+        self._weights, self._dense = np.zeros(_FEATURES), np.zeros(earlier.shape[1] + 1)
+        if not len(labels) or labels.min() == labels.max():
+            self._dense[-1] = np.inf if len(labels) and labels[0] else -np.inf
+            return
+        owner, feature = _flat(found)
+        self._dense[-1] = np.log(labels.mean() / (1 - labels.mean()))
+        penalty, square, dense_square = penalty / np.sqrt(len(labels)), None, None
+        for _ in range(steps):
+            error = (_likely(self._sum(owner, feature, earlier)) - labels) / len(labels)
+            slope = np.bincount(feature, error[owner], minlength=_FEATURES)
+            dense_slope = np.append(error @ earlier, error.sum())
+            if square is None:
+                steepest = max(np.abs(slope).max(), np.abs(dense_slope).max(), 1e-9) ** 2
+                square, dense_square = np.full(len(slope), steepest), np.full(len(dense_slope), steepest)
+            square, dense_square = square + slope ** 2, dense_square + dense_slope ** 2
+            rate = 1 / np.sqrt(square)
+            moved = self._weights - rate * slope
+            self._weights = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty, 0)
+            self._dense -= dense_slope / np.sqrt(dense_square)
+
+    def _sum(self, owner: np.ndarray, feature: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        return self._dense[-1] + earlier @ self._dense[:-1] + np.bincount(owner, self._weights[feature], minlength=len(earlier))
+
+    def predict(self, found: list[np.ndarray], earlier: np.ndarray) -> np.ndarray:
+        return _likely(self._sum(*_flat(found), earlier))
+
+
+def _flat(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the number of every feature."""
+    return np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate([np.zeros(0, np.int32), *found])
+
+
+def _likely(total: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-total))
 
 
 class ToxicityChain:
     """A fitted chain; see :func:`fit_chain`."""
 
-    def __init__(self, vocabulary: CountVectorizerModel, models: list[tuple[str, LogisticRegressionModel | float]]):
-        self._vocabulary, self._models = vocabulary, models
+    def __init__(self, models: dict[str, LinearModel]):
+        self._models = models
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the probability of each category as ``p_<category>``.
@@ -36,61 +84,45 @@ class ToxicityChain:
         A null or empty text is scored by what the models say of no words.  Columns with
         these names are replaced.
         """
-        names = [f"p_{c}" for c, _ in self._models]
-        rows = docs.drop(*names).withColumn("_words", _words(F.col("text")))
-        rows = self._vocabulary.transform(rows)
-        for i, (_, model) in enumerate(self._models):
-            rows = _probability(rows, model, names[:i], names[i])
-        return rows.drop("_words", "_counts")
-
-
-def _inputs(rows: DataFrame, earlier: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=["_counts", *earlier], outputCol="_features").transform(rows)
-
-
-def _probability(rows: DataFrame, model: LogisticRegressionModel | float, earlier: list[str], name: str) -> DataFrame:
-    if isinstance(model, float):
-        return rows.withColumn(name, F.lit(model))
-    return (model.transform(_inputs(rows, earlier))
-            .withColumn(name, F.get(vector_to_array("_probability"), F.lit(1)))
-            .drop("_features", "_raw", "_probability", "_prediction"))
+        names = [f"p_{c}" for c in self._models]
+        models = docs.sparkSession.sparkContext.broadcast(list(self._models.values()))
 
+        @F.pandas_udf(", ".join(f"`{n}` double" for n in names))
+        def chain(found: pd.Series) -> pd.DataFrame:
+            found, earlier = list(found), np.zeros((len(found), 0))
+            for model in models.value:
+                earlier = np.column_stack([earlier, model.predict(found, earlier)])
+            return pd.DataFrame(earlier, columns=names)
 
-def _fit(rows: DataFrame, category: str, earlier: list[str]) -> LogisticRegressionModel | float:
-    """A sparse linear model, or the only label's value if all rows have the same."""
-    seen = rows.agg(F.min(category), F.max(category)).first()
-    if seen[0] is None or seen[0] == seen[1]:
-        return float(seen[0] or 0)
-    learner = LogisticRegression(featuresCol="_features", labelCol=category, rawPredictionCol="_raw", probabilityCol="_probability",
-                                 predictionCol="_prediction", elasticNetParam=1.0, regParam=0.001, maxIter=40, standardization=False)
-    return learner.fit(_inputs(rows, earlier))
+        kept = docs.drop(*names)
+        scored = kept.withColumn("_chain", chain(text_features(F.col("text"))))
+        return scored.select(*[F.col(f"`{c}`") for c in kept.columns], "_chain.*")
 
 
-def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], train_rows: int = 20_000, folds: int = 3,
-              vocabulary: int = 50_000) -> ToxicityChain:
+def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], train_rows: int = 10_000, folds: int = 3) -> ToxicityChain:
     """Train on at most ``train_rows`` labelled documents, chosen by a hash of the id.
 
     ``labels`` holds ``doc_id`` and a column of 0 and 1 per category; rows with a null label
-    or id are left out.  Categories with one kind of label only, or none, get that as a
-    constant.
+    or id are left out.  Categories with one kind of label only have that as their constant
+    probability, and those without any label 0.
     """
     known = labels.select("doc_id", *[F.col(c).cast("double").alias(c) for c in categories]).dropna()
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", *categories).limit(train_rows)
-    rows = saved(docs.select("doc_id", "text").join(chosen, "doc_id")
-                 .select("doc_id", _words(F.col("text")).alias("_words"), *categories), "toxicity-training")
-    if rows.isEmpty():
-        unused = CountVectorizerModel.from_vocabulary(["-"], inputCol="_words", outputCol="_counts")
-        return ToxicityChain(unused, [(c, 0.0) for c in categories])
-    counted = CountVectorizer(inputCol="_words", outputCol="_counts", binary=True, minDF=1.0,
-                              vocabSize=vocabulary).fit(rows)
-    rows = counted.transform(rows).withColumn("_fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(folds))).drop("_words")
-    rows = saved(rows, "toxicity-features")
-    models, earlier = [], []
-    for i, category in enumerate(categories):
-        models.append((category, _fit(rows, category, earlier)))
-        if i + 1 < len(categories):
-            parts = [_probability(rows.where(F.col("_fold") == k), _fit(rows.where(F.col("_fold") != k), category, earlier),
-                                  earlier, f"p_{category}") for k in range(folds)]
-            rows = saved(reduce(DataFrame.unionByName, parts), "toxicity-features")
-            earlier.append(f"p_{category}")
-    return ToxicityChain(counted, models)
+    rows = (docs.select("doc_id", "text").join(chosen, "doc_id")
+            .select("doc_id", F.xxhash64("text").alias("_hash"), F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(folds)).alias("_fold"),
+                    text_features(F.col("text")).alias("_found"), *categories)
+            .orderBy("doc_id", "_hash", *categories).limit(train_rows).toArrow().to_pandas())
+    found, fold = rows["_found"].tolist(), rows["_fold"].to_numpy()
+    models, earlier = {}, np.zeros((len(rows), 0))
+    for category in categories:
+        wanted = rows[category].to_numpy(float)
+        models[category] = LinearModel(found, earlier, wanted)
+        if category == categories[-1]:
+            break
+        unseen = np.zeros(len(rows))
+        for k in range(folds):
+            inside, outside = np.flatnonzero(fold == k), np.flatnonzero(fold != k)
+            model = LinearModel([found[i] for i in outside], earlier[outside], wanted[outside])
+            unseen[inside] = model.predict([found[i] for i in inside], earlier[inside])
+        earlier = np.column_stack([earlier, unseen])
+    return ToxicityChain(models)
