@@ -40,20 +40,24 @@ class LinearModel:
             self._dense[-1] = np.inf if len(labels) and labels[0] else -np.inf
             return
         owner, feature = _flat(found)
+        used, feature = np.unique(feature, return_inverse=True)
+        self._weights = np.zeros(len(used))
         self._dense[-1] = np.log(labels.mean() / (1 - labels.mean()))
         penalty, square, dense_square = penalty / np.sqrt(len(labels)), None, None
         for _ in range(steps):
             error = (_likely(self._sum(owner, feature, earlier)) - labels) / len(labels)
-            slope = np.bincount(feature, error[owner], minlength=_FEATURES)
+            slope = np.bincount(feature, error[owner], minlength=len(used))
             dense_slope = np.append(error @ earlier, error.sum())
             if square is None:
-                steepest = max(np.abs(slope).max(), np.abs(dense_slope).max(), 1e-9) ** 2
+                steepest = max(np.abs(slope).max(initial=0), np.abs(dense_slope).max(), 1e-9) ** 2
                 square, dense_square = np.full(len(slope), steepest), np.full(len(dense_slope), steepest)
             square, dense_square = square + slope ** 2, dense_square + dense_slope ** 2
             rate = 1 / np.sqrt(square)
             moved = self._weights - rate * slope
             self._weights = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty, 0)
             self._dense -= dense_slope / np.sqrt(dense_square)
+        fitted, self._weights = self._weights, np.zeros(_FEATURES)
+        self._weights[used] = fitted
 
     def _sum(self, owner: np.ndarray, feature: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         return self._dense[-1] + earlier @ self._dense[:-1] + np.bincount(owner, self._weights[feature], minlength=len(earlier))
