@@ -112,7 +112,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], train_r
     """
     known = labels.select("doc_id", *[F.col(c).cast("double").alias(c) for c in categories]).dropna()
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", *categories).limit(train_rows)
-    rows = (docs.select("doc_id", "text").join(chosen, "doc_id")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", F.xxhash64("text").alias("_hash"), F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(folds)).alias("_fold"),
                     text_features(F.col("text")).alias("_found"), *categories)
             .orderBy("doc_id", "_hash", *categories).limit(train_rows).toArrow().to_pandas())
