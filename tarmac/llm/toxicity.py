@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: Hashed features, and letters of a word's beginning.
 _FEATURES, _BEGINNING = 1 << 18, 5
+#: Steps of a fit after which all features are looked at again.
+_LOOK = 10
 
 
 def text_features(text: Column) -> Column:
@@ -34,36 +36,43 @@ class LinearModel:
         """Each weight has its own step size, from the slopes that it has met so far.
 
         The penalty on weights falls with the root of the number of rows, as chance does.
+        It keeps most weights at 0, so most steps only move features whose slope exceeds it.
         """
         self._weights, self._dense = np.zeros(_FEATURES), np.zeros(earlier.shape[1] + 1)
         if not len(labels) or labels.min() == labels.max():
             self._dense[-1] = np.inf if len(labels) and labels[0] else -np.inf
             return
         owner, feature = _flat(found)
-        used, feature = np.unique(feature, return_inverse=True)
-        self._weights = np.zeros(len(used))
+        used, count = np.unique(feature, return_counts=True)
+        holders = owner[np.argsort(feature, kind="stable")]      # rows of each feature in turn
+        weights, square, dense_square = np.zeros(len(used)), np.full(len(used), 1e-18), np.full(len(self._dense), 1e-18)
         self._dense[-1] = np.log(labels.mean() / (1 - labels.mean()))
-        penalty, square, dense_square = penalty / np.sqrt(len(labels)), None, None
-        for _ in range(steps):
-            error = (_likely(self._sum(owner, feature, earlier)) - labels) / len(labels)
-            slope = np.bincount(feature, error[owner], minlength=len(used))
+        penalty, total = penalty / np.sqrt(len(labels)), np.zeros(len(labels))
+        for step in range(steps):
+            error = (_likely(total + self._dense[-1] + earlier @ self._dense[:-1]) - labels) / len(labels)
             dense_slope = np.append(error @ earlier, error.sum())
-            if square is None:
-                steepest = max(np.abs(slope).max(initial=0), np.abs(dense_slope).max(), 1e-9) ** 2
-                square, dense_square = np.full(len(slope), steepest), np.full(len(dense_slope), steepest)
-            square, dense_square = square + slope ** 2, dense_square + dense_slope ** 2
-            rate = 1 / np.sqrt(square)
-            moved = self._weights - rate * slope
-            self._weights = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty, 0)
+            if step % _LOOK == 0 and len(used):
+                slope = np.add.reduceat(error[holders], np.cumsum(count) - count)
+                if step == 0:
+                    square += np.abs(slope).max() ** 2
+                    dense_square += np.abs(slope).max() ** 2
+                moving = (weights != 0) | (np.abs(slope) > penalty)
+                rows, sizes = holders[np.repeat(moving, count)], count[moving]
+            dense_square += dense_slope ** 2
             self._dense -= dense_slope / np.sqrt(dense_square)
-        fitted, self._weights = self._weights, np.zeros(_FEATURES)
-        self._weights[used] = fitted
-
-    def _sum(self, owner: np.ndarray, feature: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        return self._dense[-1] + earlier @ self._dense[:-1] + np.bincount(owner, self._weights[feature], minlength=len(earlier))
+            if len(used) and len(sizes):
+                slope = np.add.reduceat(error[rows], np.cumsum(sizes) - sizes)
+                square[moving] += slope ** 2
+                rate = 1 / np.sqrt(square[moving])
+                moved = weights[moving] - rate * slope
+                weights[moving] = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty, 0)
+                total = np.bincount(rows, np.repeat(weights[moving], sizes), minlength=len(labels))
+        self._weights[used] = weights
 
     def predict(self, found: list[np.ndarray], earlier: np.ndarray) -> np.ndarray:
-        return _likely(self._sum(*_flat(found), earlier))
+        owner, feature = _flat(found)
+        words = np.bincount(owner, self._weights[feature], minlength=len(earlier))
+        return _likely(self._dense[-1] + earlier @ self._dense[:-1] + words)
 
 
 def _flat(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
