@@ -4,7 +4,9 @@ A passage of ``length`` bytes is repeated if it starts in a document with a smal
 
 Equal passages share their least hash of short byte strings, their seed.  Documents are cut
 into segments of passages with one seed, and only seeds that several documents have are
-followed up.  All segments of a seed meet in one task, in which two shards of them are each
+followed up.  A seed with very many different segments, such as one in a common line, is
+divided by the least hashes of longer byte strings, up to whole passages, until its groups
+are small.  All segments of a group meet in one task, in which two shards of them are each
 turned into a Burrows-Wheeler transform.  The transforms are merged by refining how their
 rows interleave: every step sorts the rows by two more leading bytes, reading only the
 transforms, never the suffixes again.  Rows that stay together for the whole length have a
@@ -13,8 +15,9 @@ common prefix that long; the least document id among them is where the passage s
 
 from __future__ import annotations
 
+import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -26,47 +29,72 @@ from tarmac.llm.common import attach, hash_filter, in_filter, saved, text_hash
 
 _GRAM = 24                  # bytes of a seed
 _CHUNK = 2_000_000          # bytes of text or segments handled at once
+_GROUP = 2_000_000          # bytes of different segments that may share a seed
 _END = 0xFF                 # ends a segment; no UTF-8 text holds it
 _NOBODY = np.iinfo(np.int64).max
 
 
-def _seeds(data: np.ndarray, length: int) -> np.ndarray:
-    """The least hash of 24-byte strings in each passage of ``length`` bytes."""
-    eight = data.astype(np.uint64)
+def _seeds(data: np.ndarray, length: int, gram: int) -> np.ndarray:
+    """The least hash of strings of ``gram`` bytes in each passage of ``length`` bytes."""
+    hashed, width = data.astype(np.uint64), 1
     factor = np.uint64(0x9E3779B97F4A7C15)
-    for span in (1, 2, 4):
-        eight = eight[:-span] * factor + eight[span:]
-        factor = np.multiply(factor, factor)
-    hashed = (eight[:-16] * factor + eight[8:-8]) * factor + eight[16:]
+    while 2 * width <= gram:
+        hashed = hashed[:-width] * factor + hashed[width:]
+        factor, width = np.multiply(factor, factor), 2 * width
+    if width < gram:
+        hashed = hashed[:width - gram] * factor + hashed[gram - width:]
     hashed ^= hashed >> np.uint64(31)
     hashed *= np.uint64(0xD6E8FEB86659FD93)
     hashed ^= hashed >> np.uint64(29)
-    least, width, wanted = hashed, 1, length - _GRAM + 1
+    least, width, wanted = hashed, 1, length - gram + 1
     while 2 * width <= wanted:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     rest = wanted - width
     return np.minimum(least[:-rest], least[rest:]) if rest else least
 
 
-def text_segments(texts: list[bytes], length: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of passages with one seed: the joined texts, and each run's text, start, passages and seed."""
+def text_segments(texts: list[bytes], length: int, gram: int = _GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of passages with one seed: each run's text, start, passages and seed.
+
+    If seeds are as long as passages, every passage is a run.
+    """
     data = b"".join(texts)
     if len(data) < length:
         none = np.zeros(0, np.int64)
-        return data, none, none, none, none
+        return none, none, none, none
     sizes = np.array([len(t) for t in texts])
     begins = np.cumsum(sizes) - sizes
     with np.errstate(over="ignore"):
-        seeds = _seeds(np.frombuffer(data, np.uint8), length)
+        seeds = _seeds(np.frombuffer(data, np.uint8), length, gram)
     owner = np.repeat(np.arange(len(texts)), sizes)[:len(seeds)]
     inside = np.arange(len(seeds)) + length <= (begins + sizes)[owner]
     fresh = np.ones(len(seeds), bool)
-    fresh[1:] = (seeds[1:] != seeds[:-1]) | (owner[1:] != owner[:-1]) | (inside[1:] != inside[:-1])
+    if gram < length:
+        fresh[1:] = (seeds[1:] != seeds[:-1]) | (owner[1:] != owner[:-1]) | (inside[1:] != inside[:-1])
     start = np.flatnonzero(fresh)
     count = np.diff(np.append(start, len(seeds)))
     kept = inside[start]
     start, count = start[kept], count[kept]
-    return data, owner[start], start - begins[owner[start]], count, seeds[start].view(np.int64)
+    return owner[start], start - begins[owner[start]], count, seeds[start].view(np.int64)
+
+
+def _cut_out(texts: list[bytes], runs: Sequence[np.ndarray], length: int) -> list[bytes]:
+    """The bytes that the passages of each run cover."""
+    return [texts[o][s:s + n + length - 1] for o, s, n in zip(*(r.tolist() for r in runs[:3]))]
+
+
+def _divided(texts: list[bytes], runs: Sequence[np.ndarray], length: int, large: list[tuple[int, np.ndarray]]) -> Sequence[np.ndarray]:
+    """The runs, those with large seeds cut by longer ones.
+
+    ``large`` holds, step by step, the length of the new seeds and the seeds they replace.
+    """
+    again = np.isin(runs[3], large[0][1]) if large else np.zeros(0, bool)
+    if not again.any():
+        return runs
+    hot = [r[again] for r in runs]
+    parts = _cut_out(texts, hot, length)
+    of, at, count, seed = _divided(parts, text_segments(parts, length, large[0][0]), length, large[1:])
+    return [np.concatenate([r[~again], new]) for r, new in zip(runs, (hot[0][of], hot[1][of] + at, count, seed))]
 
 
 def _chunks(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -85,7 +113,7 @@ def shared_seeds(docs: DataFrame, length: int) -> np.ndarray:
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in itertools.chain.from_iterable(map(_chunks, frames)):
-            _, owner, _, _, seed = text_segments(_encoded(part["text"]), length)
+            owner, _, _, seed = text_segments(_encoded(part["text"]), length)
             order = np.lexsort((seed, owner))
             owner, seed = owner[order], seed[order]
             first = np.ones(len(seed), bool)
@@ -96,28 +124,62 @@ def shared_seeds(docs: DataFrame, length: int) -> np.ndarray:
     return hash_filter(shared, "seed")
 
 
-def _followed(docs: DataFrame, length: int, bits, with_text: bool) -> DataFrame:
-    """Segments with shared seeds: their text, or where they lie."""
+def _followed(docs: DataFrame, length: int, bits, large=None) -> DataFrame:
+    """Segments with shared seeds: their text, or where they lie once ``large`` seeds are divided."""
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in itertools.chain.from_iterable(map(_chunks, frames)):
-            data, owner, start, count, seed = text_segments(_encoded(part["text"]), length)
-            kept = np.flatnonzero(in_filter(bits.value, seed))
-            sizes = np.array([len(t) for t in _encoded(part["text"])])
-            at = (np.cumsum(sizes) - sizes)[owner[kept]] + start[kept] if len(kept) else kept
-            texts = [data[a:a + n + length - 1] for a, n in zip(at.tolist(), count[kept].tolist())]
+            texts = _encoded(part["text"])
+            runs = text_segments(texts, length)
+            kept = in_filter(bits.value, runs[3])
+            runs = _divided(texts, [r[kept] for r in runs], length, large.value if large else [])
+            segments = _cut_out(texts, runs, length)
             ids = part["doc_id"].astype("Int64").to_numpy(np.int64, na_value=_NOBODY)
-            found = {"doc_id": ids[owner[kept]]}
-            if with_text:
-                yield pd.DataFrame({**found, "seed": seed[kept], "segment": pd.Series(texts, dtype=object)})
+            found = {"doc_id": ids[runs[0]]}
+            if large is None:
+                yield pd.DataFrame({**found, "seed": runs[3], "segment": pd.Series(segments, dtype=object)})
             else:
-                name = np.array([xxhash.xxh3_64_intdigest(t) for t in texts], np.uint64).view(np.int64)
-                yield pd.DataFrame({**found, "hash": part["hash"].to_numpy()[owner[kept]], "name": name, "start": start[kept]})
+                name = np.array([xxhash.xxh3_64_intdigest(t) for t in segments], np.uint64).view(np.int64)
+                yield pd.DataFrame({**found, "hash": part["hash"].to_numpy()[runs[0]], "name": name, "start": runs[1]})
 
-    columns = "seed long, segment binary" if with_text else "hash long, name long, start long"
+    columns = "seed long, segment binary" if large is None else "hash long, name long, start long"
     return docs.select("doc_id", "text", text_hash(F.col("text")).alias("hash")).mapInPandas(find, f"doc_id long, {columns}")
 
 
+def _different(segments: DataFrame) -> DataFrame:
+    """Each segment once, with the least document that has it."""
+    return saved(segments.groupBy("seed", "segment").agg(F.min("doc_id").alias("doc_id")), "segments")
+
+
+def grouped_segments(docs: DataFrame, length: int, bits) -> tuple[DataFrame, list[tuple[int, np.ndarray]]]:
+    """The different segments, few enough to a seed for one task, and the seeds divided for that.
+
+    Equal passages share the least hash of their strings of any length, so they stay
+    together.  Seeds as long as a passage have one segment each, so this always ends.
+    """
+    segments, gram = _different(_followed(docs, length, bits)), _GRAM
+    small, large = [], []
+    while gram < length:
+        sizes = segments.groupBy("seed").agg(F.sum(F.octet_length("segment")).alias("size"), F.count("*").alias("n"))
+        hot = saved(sizes.where(f"size > {_GROUP} and n > 1").select("seed"), "large-seeds")
+        seeds = np.array([r.seed for r in hot.collect()], np.int64)
+        if not len(seeds):
+            break
+        gram = length - (length - gram) // 4
+        large.append((gram, seeds))
+
+        def cut(frames: Iterator[pd.DataFrame], gram: int = gram) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                texts = frame["segment"].tolist()
+                runs = text_segments(texts, length, gram)
+                yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy()[runs[0]], "seed": runs[3],
+                                    "segment": pd.Series(_cut_out(texts, runs, length), dtype=object)})
+
+        small.append(segments.join(hot, "seed", "left_anti"))
+        segments = _different(segments.join(hot, "seed", "left_semi").mapInPandas(cut, "doc_id long, seed long, segment binary"))
+    return functools.reduce(DataFrame.unionByName, small, segments), large
+
+
 def transform(segments: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """A shard's Burrows-Wheeler transform, two bytes a row, and the place of each row's suffix.
 
@@ -220,10 +282,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError(f"length must be even and at least {_GRAM}")
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "removed", "kept")
     bits = docs.sparkSession.sparkContext.broadcast(shared_seeds(docs, length))
-    segments = _followed(docs, length, bits, True).groupBy("seed", "segment").agg(F.min("doc_id").alias("doc_id"))
+    segments, large = grouped_segments(docs, length, bits)
     first = saved(segments.repartition("seed").sortWithinPartitions("seed")
                   .mapInPandas(_first_rows(length), "name long, begin long, end long, first long"), "first-passages")
-    places = _followed(docs, length, bits, False)
+    places = _followed(docs, length, bits, docs.sparkSession.sparkContext.broadcast(large))
     spans = places.join(first, "name").where("first < doc_id")
     spans = (spans.select("doc_id", "hash", F.struct((F.col("start") + F.col("begin")).alias("s"), (F.col("start") + F.col("end")).alias("e")).alias("span"))
              .groupBy("doc_id", "hash").agg(F.collect_set("span").alias("_spans")))

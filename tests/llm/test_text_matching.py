@@ -60,11 +60,9 @@ def test_components_of_a_chain(spark):
     assert got == {i: 0 for i in range(41)} | {90: 90, 91: 90}
 
 
-def test_repeated_passages(docs, rows):
-    first = {}
-    order = sorted(rows, key=lambda r: (r[0] is None, r[0]))
-    want = []
-    for key in order:
+def _without_repeats(rows):
+    first, want = {}, []
+    for key in sorted(rows, key=lambda r: (r[0] is None, r[0])):
         data = (key[1] or "").encode()
         covered = np.zeros(len(data), bool)
         for i in range(len(data) - 49):
@@ -72,8 +70,27 @@ def test_repeated_passages(docs, rows):
             if here != key[0]:
                 covered[i:i + 50] = True
         want.append((key[0], len(data), int(covered.sum()), bytes(np.frombuffer(data, np.uint8)[~covered])))
-    got = [(r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()]
-    assert sorted(got, key=str) == sorted(want, key=str)
+    return sorted(want, key=str)
+
+
+def _kept(docs):
+    return sorted(((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()), key=str)
+
+
+def test_repeated_passages(docs, rows):
+    assert _kept(docs) == _without_repeats(rows)
+
+
+def test_a_common_line_is_divided(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_GROUP", 1500)
+    line = prose(21, 14)
+    rows = [(i, f"{prose(100 + i, 12)} {line} {prose(900 + i % 150, 12)}" + "a" * (i % 90)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    bits = spark.sparkContext.broadcast(repeats.shared_seeds(docs, 50))
+    segments, large = repeats.grouped_segments(docs, 50, bits)
+    groups = segments.selectExpr("seed", "octet_length(segment) size").groupBy("seed").agg({"size": "sum", "*": "count"}).collect()
+    assert len(large) > 1 and all(r["sum(size)"] <= 1500 or r["count(1)"] == 1 for r in groups)
+    assert _kept(docs) == _without_repeats(rows)
 
 
 def test_merged_transforms_find_first_documents():
