@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
 from pyspark.ml.linalg import VectorUDT
 
-from tarmac.session import fresh_folder
+from tarmac.session import fresh_folder, materialize
 from tarmac.spec import EXTRACT_COLUMNS
 
 # A comma followed by an even number of double quotes up to the end of the line,
@@ -90,19 +90,24 @@ def read_extract_files(spark: SparkSession, path: str | Sequence[str],
     that holds its parts, each with the header).
 
     The headers, one small row per file, are stored first.  Spark then knows their size
-    and sends them to the data lines, which stay where they are.
+    and sends them to the data lines, which stay where they are.  Lines have no numbers, so
+    a part's header is left out by its text, and as many copies as the data hold are added.
     """
     found = ["file_name string"] if "file_name" in spark.read.text(path).columns else []
-    first = (_file_name(spark.read.schema(", ".join(["value string", *found])).text(path))
-             .where(F.col("_metadata.file_block_start") == 0)
-             .select("file_name", F.col("_metadata.file_path").alias("part"), "value", F.monotonically_increasing_id().alias("at"))
-             .groupBy("file_name", "part").agg(F.min_by("value", "at").alias("line")))
-    stored = fresh_folder(spark, "headers")
-    headers(first).write.parquet(stored)
-    # Read as one column that no separator or quote ever cuts; the reader skips first lines.
-    data = (spark.read.schema(", ".join(["line string", *found])).option("header", True).option("sep", "\u0001")
-            .option("quote", "").option("escape", "\u0002").csv(path))
-    return bind_fields(_file_name(data).select("file_name", "line"), spark.read.parquet(stored), columns)
+    lines = (_file_name(spark.read.schema(", ".join(["value string", *found])).text(path))
+             .select("file_name", F.col("_metadata.file_path").alias("part"),
+                     (F.col("_metadata.file_block_start") == 0).alias("begins"), F.col("value").alias("line")))
+    first = materialize(lines.where("begins").withColumn("at", F.monotonically_increasing_id())
+                        .groupBy("file_name", "part").agg(F.min_by("line", "at").alias("line")), fresh_folder(spark, "headers"))
+    names = materialize(headers(first), fresh_folder(spark, "headers"))
+    heads = first.select("part", F.col("line").alias("header"))
+    is_header = F.col("begins") & (F.col("line") == F.col("header"))
+    marked = lines.join(heads, "part")
+    copies = materialize(marked.where(is_header).groupBy("file_name", "part", "line").agg((F.count("*") - 1).alias("n"))
+                         .where("n > 0"), fresh_folder(spark, "headers"))
+    data = (marked.where(~is_header).select("file_name", "line")
+            .unionByName(copies.select("file_name", "line", F.explode(F.sequence(F.lit(1).cast("long"), "n"))).drop("col")))
+    return bind_fields(data, names, columns)
 
 
 def stage_lines_as_files(lines: DataFrame, folder: str, part_lines: int = 1_000_000) -> None:

@@ -100,6 +100,14 @@ def test_first_line_is_the_header_whatever_it_says(spark, tmp_path):
     assert rows == [("2008", "3"), ("Year", "Month")]
 
 
+def test_lines_of_white_space_are_rows(spark, tmp_path):
+    # A made-up file with blank lines, an empty one and two copies of its header.
+    (tmp_path / "a.csv").write_text("Year,Month\n \n\n \t\nYear,Month\n2008,3\nYear,Month\n")
+    out = delimited.read_extract_files(spark, str(tmp_path / "a.csv"))
+    assert sorted((r.Year, r.Month or "") for r in out.collect()) == [
+        (" ", ""), (" \t", ""), ("2008", "3"), ("Year", "Month"), ("Year", "Month")]
+
+
 def test_numeric_file_names_stay_text_and_long_files_are_parted(spark, tmp_path):
     rows = [("2007", 1, "Year,Month")] + [("2007", i, f"2007,{i}") for i in range(2, 24)]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
