@@ -53,17 +53,24 @@ def mix_to_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token totals by source, language and tokenizer of the corpus without its bad documents.
+    """Token totals by source, language and tokenizer of all documents.
 
-    One batch of changes adds all documents, a second takes away those labelled toxic or
-    of low quality.
+    One batch of changes adds all documents.  While those with bad labels are reviewed, a
+    second takes the toxic ones away and revises the others of low quality to no tokens.
+    A third brings both back as they were.
     """
     counted = saved(count_tokens(documents(spark, data_dir), tokenizer_path(f"{VOCABULARY}.json"), VOCABULARY), "token-counts")
-    labels = read_table(spark, data_dir, "labels")
-    bad = labels.where("toxic = 1 or quality = 0").select("doc_id").distinct()
+    bad = (read_table(spark, data_dir, "labels").where("toxic = 1 or quality = 0")
+           .groupBy("doc_id").agg(F.coalesce(F.max("toxic") == 1, F.lit(False)).alias("toxic")))
+    held = counted.join(bad, "doc_id")
+    none = F.lit(0).cast("long")
     store = TokenTotals(spark, fresh_folder(spark, "llm", "token-totals"))
     store.apply("load", counted.withColumn("change", F.lit("insert")))
-    store.apply("withdraw", counted.join(bad, "doc_id", "left_semi").withColumn("change", F.lit("delete")))
+    store.apply("review", held.withColumn("change", F.when(F.col("toxic"), "delete").otherwise("revise"))
+                .withColumn("old_n_tokens", F.col("n_tokens"))
+                .withColumn("n_tokens", F.when(F.col("toxic"), F.col("n_tokens")).otherwise(none)))
+    store.apply("release", held.withColumn("change", F.when(F.col("toxic"), "insert").otherwise("revise"))
+                .withColumn("old_n_tokens", none))
     return store.totals()
 
 

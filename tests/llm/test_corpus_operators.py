@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tarmac.llm import kd_shards, personal_data, rule_forest, source_mix, token_files, toxicity
+from tarmac.llm import kd_shards, personal_data, queries, rule_forest, source_mix, token_files, toxicity
 from tarmac.llm.common import WORD, count_matches, text_bytes
 from tarmac.llm.token_totals import TokenTotals, count_tokens
 from tarmac.llm.tokens import PieceEncoder, tokenizer_path
@@ -63,6 +63,16 @@ def test_token_totals_follow_signed_changes(spark, docs, tmp_path):
         store.apply("bad", counted.withColumn("change", F.lit("replace")))
 
 
+def test_token_totals_cover_every_document(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels = [(0, 1, 1), (1, 0, 0), (3, 0, 1), (7, 1, 0)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    want = (count_tokens(docs, VOCABULARY, queries.VOCABULARY).groupBy("source", "lang", "tokenizer")
+            .agg(F.count("*"), F.sum("n_tokens")).collect())
+    got = queries.token_totals(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+
+
 def test_personal_data(spark):
     # Made up for the test: addresses, numbers and credentials.
     text = ("é mail a.b+c@ex-1.example.com, x@y x@@z.org from 10.0.0.255 not 10.0.0.256 or 1.2.3.4.5; card 4539 1488 0343 6467 "
