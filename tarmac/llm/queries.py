@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontaminate, kd_shards, ngram_join, personal_data, repeats, rule_forest, source_mix, token_files, toxicity
+from tarmac.llm import (
+    decontaminate,
+    kd_shards,
+    ngram_join,
+    page_text,
+    personal_data,
+    repeats,
+    rule_forest,
+    source_divergence,
+    source_mix,
+    token_files,
+    toxicity,
+)
 from tarmac.llm.common import WORD, count_matches, saved, text_bytes
 from tarmac.llm.token_totals import TokenTotals, count_tokens
 from tarmac.llm.tokens import tokenizer_path
@@ -123,3 +135,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what is left without passages of 50 bytes that earlier documents have."""
     cut = repeats.remove_repeats(documents(spark, data_dir).select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def divergence_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of each source lies from the other sources of its language."""
+    return source_divergence.source_divergence(documents(spark, data_dir))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return page_text.extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
