@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.tokens import PieceEncoder
 
 BLOCK = 2048
-SEGMENT = BLOCK * 2048      # ids after which a segment is closed
+SEGMENT = BLOCK * 1024      # ids after which a segment is closed
 SCHEMA = ("part int, segment int, n_ids long, doc_ids array<long>, lengths array<long>, ids binary, "
           "counts binary, blocks array<binary>, checksums array<long>")
 
@@ -186,7 +186,7 @@ def unpack_segment(row: dict) -> np.ndarray:
 def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int) -> None:
     """Encode whole texts, end each with ``end_id``, and write them in ascending doc_id order.
 
-    A null text is empty; a null id comes first.  A segment is closed at about 4 million
+    A null text is empty; a null id comes first.  A segment is closed at about 2 million
     ids, so a task holds no more than that and its longest document.
     """
 
@@ -200,15 +200,13 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int)
                                   "lengths": [len(x) for x in texts], **pack_segment(ids)}])
 
         for frame in frames:
-            for i in range(0, len(frame), 500):
-                chunk = frame.iloc[i:i + 500]
-                for doc_id, ids in zip(chunk["doc_id"], encoder.encode(chunk["text"].fillna("").tolist())):
-                    doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                    texts.append(np.append(ids, np.uint32(end_id)))
-                    held += len(texts[-1])
-                    if held >= SEGMENT:
-                        yield close()
-                        doc_ids, texts, held, number = [], [], 0, number + 1
+            for doc_id, ids in zip(frame["doc_id"], encoder.encode(frame["text"].fillna(""))):
+                doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
+                texts.append(np.append(ids, np.uint32(end_id)))
+                held += len(texts[-1])
+                if held >= SEGMENT:
+                    yield close()
+                    doc_ids, texts, held, number = [], [], 0, number + 1
         if texts:
             yield close()
 

@@ -31,10 +31,8 @@ def count_tokens(docs: DataFrame, vocabulary: str, tokenizer: str) -> DataFrame:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = PieceEncoder(vocabulary)
         for frame in frames:
-            for i in range(0, len(frame), 500):
-                part = frame.iloc[i:i + 500]
-                ids = encoder.encode(part["text"].fillna("").tolist())
-                yield part[["doc_id", "source", "lang"]].assign(tokenizer=tokenizer, n_tokens=[len(x) for x in ids])
+            ids = encoder.encode(frame["text"].fillna(""))
+            yield frame[["doc_id", "source", "lang"]].assign(tokenizer=tokenizer, n_tokens=[len(x) for x in ids])
 
     return (docs.select("doc_id", "source", "lang", "text")
             .mapInPandas(count, "doc_id long, source string, lang string, tokenizer string, n_tokens long"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import chain
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -28,11 +30,12 @@ class PieceEncoder:
     cuts around it first.  Past ``most`` pieces the memory of earlier ones is dropped.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 300_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")     # tasks already use every core
         self._library = Tokenizer.from_file(path)
         self._special = [t.content for t in self._library.get_added_tokens_decoder().values()]
         self._most = most
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, bytes] = {}
 
     def _pieces(self, text: str) -> list[str]:
         if any(s in text for s in self._special):
@@ -42,13 +45,20 @@ class PieceEncoder:
         first, *rest = text.split(" ")
         return [first, *[" " + x for x in rest]]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode pieces, a few at a time, as the library's results are large."""
+        for i in range(0, len(pieces), 2000):
+            part = pieces[i:i + 2000]
+            for piece, coded in zip(part, self._library.encode_batch_fast(part, add_special_tokens=False)):
+                self._known[piece] = array("I", coded.ids).tobytes()
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers."""
-        if len(self._known) > self._most:
-            self._known = {}
-        cut = [self._pieces(t) for t in texts]
-        new = list(set(chain.from_iterable(cut)).difference(self._known))
-        for piece, coded in zip(new, self._library.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[piece] = tuple(coded.ids)
-        ids = self._known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(ids, pieces)), np.uint32) for pieces in cut]
+        texts = iter(texts)
+        while part := list(islice(texts, 50)):
+            if len(self._known) > self._most:
+                self._known = {}
+            cut = [self._pieces(t) for t in part]
+            self._learn(list(set(chain.from_iterable(cut)).difference(self._known)))
+            for pieces in cut:
+                yield np.frombuffer(b"".join(map(self._known.__getitem__, pieces)), np.uint32)

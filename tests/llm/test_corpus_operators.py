@@ -20,7 +20,7 @@ VOCABULARY = tokenizer_path("byte_bpe_50k.json")
 @pytest.mark.parametrize("text", ["", " ", "a   b", "a \n b ", "\n\n  x\t y", "<|endoftext|> a  <|endoftext|>b", "don't  've é 1a", "\x1c a　 b \x85 c"])
 def test_pieces_have_the_ids_of_the_whole_text(text):
     whole = Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False).ids
-    assert PieceEncoder(VOCABULARY).encode([text])[0].tolist() == whole
+    assert next(PieceEncoder(VOCABULARY).encode([text])).tolist() == whole
 
 
 def test_token_files_round_trip(spark, docs, rows, no_docs, tmp_path):
