@@ -76,7 +76,7 @@ def _sent(stripes: dict, rows: int = 20_000) -> Iterator[pa.RecordBatch]:
 
 def merged_stripes(docs: DataFrame) -> DataFrame:
     """``lang, term, documents, counts``: one row per term, ``counts`` a map by source."""
-    entries = partial_stripes(docs).select("lang", "term", F.inline("entries")).repartition("lang", "term")
+    entries = partial_stripes(docs).repartition("lang", "term").select("lang", "term", F.inline("entries"))
     summed = entries.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
     return summed.groupBy("lang", "term").agg(
         F.max(F.when(F.col("source").isNull(), F.col("n"))).alias("documents"),
