@@ -61,6 +61,17 @@ def lenient_number(c) -> Column:
     return F.when(is_readable_number(c), trimmed.try_cast("double"))
 
 
+def plain_decimal(value: Column) -> Column:
+    """A float as the shortest decimal text that reads as it, without exponent or needless point."""
+    text = value.cast("string")
+    parts = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign, first, rest = (F.regexp_extract(text, parts, i) for i in (1, 2, 3))
+    digits, power = F.concat(first, F.regexp_replace(rest, "^0$", "")), F.regexp_extract(text, parts, 4).try_cast("int")
+    large = F.concat(sign, F.rpad(digits, power + 1, "0"))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power >= 0, large).when(power < 0, small).otherwise(F.regexp_replace(text, r"\.0$", ""))
+
+
 def has_fraction(c) -> Column:
     """True when readable text has a non-zero digit after its decimal point."""
     c = _col(c)

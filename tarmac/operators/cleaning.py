@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.numbers import lenient_float, lenient_int
-from tarmac.spec import FLIGHTS, FeatureSpec
+from tarmac.spec import EXTRACT_COLUMNS, FLIGHTS, FeatureSpec
 
 
 def filter_not_cancelled(df: DataFrame) -> DataFrame:
@@ -41,3 +43,15 @@ def drop_leakage_columns(df: DataFrame, spec: FeatureSpec = FLIGHTS) -> DataFram
     This is a deny-list: any column the spec does not know passes through.
     """
     return df.drop(*spec.drop_columns)
+
+
+def drop_repeated(df: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
+    """Keep each delivered record once: of rows equal in ``columns`` the one loaded first.
+
+    Nulls are equal to each other, text is compared exactly, and of rows loaded at the same
+    time the one with the smallest ``flight_id`` stays, with all its columns.  Copies are
+    combined before they are shuffled, however many there are.
+    """
+    rest = ["loaded_at", "flight_id", *[c for c in df.columns if c not in (*columns, "loaded_at", "flight_id")]]
+    first = df.groupBy(*columns).agg(F.min(F.struct(*rest)).alias("_first"))
+    return first.select(*columns, "_first.*").select(*df.columns)

@@ -66,6 +66,13 @@ class PreparationModel:
             df = stage.transform(df)
         return df
 
+    def assemble(self, indexed: DataFrame) -> DataFrame:
+        """The feature vectors of rows as :meth:`indexed` gives them."""
+        steps = [isinstance(s, OneHotEncoderModel) for s in self.pipeline.stages]
+        for stage in self.pipeline.stages[steps.index(True):]:
+            indexed = stage.transform(indexed)
+        return indexed
+
     def index_categories(self, df: DataFrame) -> DataFrame:
         """Add the four category index columns only (null and unseen values get k)."""
         for stage in self.pipeline.stages:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.numbers import has_fraction, lenient_float, lenient_int
+from tarmac.functions.numbers import has_fraction, lenient_float, lenient_int, plain_decimal
 from tarmac.operators import cleaning, columns
 from tarmac.plans.sqltext import lenient_float_sql, lenient_int_sql, typed_columns_sql
 from tarmac.session import fresh_folder
@@ -119,8 +119,8 @@ def _report_columns():
     return out
 
 
-def cast_validation_counts(raw: DataFrame) -> DataFrame:
-    """One pass over the raw extract counting, per typed column, what the typing did.
+def _cast_counts() -> list[Column]:
+    """Aggregates that count, per typed column, what the typing did.
 
     ``n_unreadable``: not null but not readable (``NA`` included);
     ``n_truncated``: integer values read from text with a non-zero fraction;
@@ -132,8 +132,7 @@ def cast_validation_counts(raw: DataFrame) -> DataFrame:
         if is_int:
             rendered = value.cast("string")
         else:
-            plain = value.cast("string").cast("decimal(38,10)").cast("string")
-            rendered = F.regexp_replace(plain, r"\.?0+$", "")
+            rendered = plain_decimal(value)
         aggs += [
             F.count_if(text.isNull()).alias(f"{name}__null"),
             F.count_if(text == "NA").alias(f"{name}__na"),
@@ -142,22 +141,30 @@ def cast_validation_counts(raw: DataFrame) -> DataFrame:
             if is_int else F.lit(0).cast("bigint").alias(f"{name}__truncated"),
             F.count_if(value.isNotNull() & (text != rendered)).alias(f"{name}__noncanonical"),
         ]
-    wide = raw.agg(*aggs)
-    names = [n for n, *_ in _report_columns()]
-    stack = ", ".join(
-        f"'{n}', n_rows, `{n}__null`, `{n}__na`, `{n}__unreadable`, `{n}__truncated`, "
-        f"`{n}__noncanonical`" for n in names)
-    return wide.selectExpr(
-        f"stack({len(names)}, {stack}) AS (column, n_rows, n_null, n_na, n_unreadable, "
-        "n_truncated, n_noncanonical)")
+    return aggs
+
+
+def _cast_report(spark: SparkSession, counts: dict) -> DataFrame:
+    """The counts as one row per typed column."""
+    kinds = ("null", "na", "unreadable", "truncated", "noncanonical")
+    rows = [(name, counts["n_rows"], *[counts[f"{name}__{k}"] for k in kinds]) for name, *_ in _report_columns()]
+    return spark.createDataFrame(rows, ", ".join(["column string", "n_rows bigint", *[f"n_{k} bigint" for k in kinds]]))
+
+
+def cast_validation_counts(raw: DataFrame) -> DataFrame:
+    """What typing does to each column of raw extract rows, in one pass over them."""
+    return _cast_report(raw.sparkSession, raw.agg(*_cast_counts()).first().asDict())
 
 
 def cast_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the extract, write the typed table and, beside it, the validation report."""
-    raw = flight_records(spark, data_dir)
-    folder = fresh_folder(spark, "typed")
+    """Type the extract, write the typed table and, beside it, the validation report.
+
+    The counts are taken while the table is written, so the extract is read once.
+    """
+    folder, seen = fresh_folder(spark, "typed"), Observation()
+    raw = flight_records(spark, data_dir).observe(seen, *_cast_counts())
     cleaning.cast_numeric(raw).write.parquet(os.path.join(folder, "flights"))
-    cast_validation_counts(raw).write.parquet(os.path.join(folder, "cast_report"))
+    _cast_report(spark, seen.get).write.parquet(os.path.join(folder, "cast_report"))
     return spark.read.parquet(os.path.join(folder, "cast_report"))
 
 
@@ -180,3 +187,13 @@ def _cast_report_sql(c: str, is_int: bool) -> str:
 CAST_VALIDATION_REPORT_SQL = "\nUNION ALL\n".join(
     [_cast_report_sql(c, True) for c in FLIGHTS.int_columns]
     + [_cast_report_sql(c, False) for c in FLIGHTS.float_columns])
+
+
+def drop_repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight records without repeated deliveries."""
+    return cleaning.drop_repeated(flight_records(spark, data_dir))
+
+
+DROP_REPEATED_RECORDS_SQL = f"""
+SELECT * FROM flight_records
+QUALIFY row_number() OVER (PARTITION BY {', '.join(EXTRACT_COLUMNS)} ORDER BY loaded_at, flight_id) = 1"""

@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.session import fresh_folder, persisted
-from tarmac.sources import delimited
-from tarmac.sources.tables import flight_csv_lines
+from tarmac.session import fingerprint, fresh_folder, job_folder, persisted
+from tarmac.sources import delimited, loading
+from tarmac.sources.tables import FLIGHT_CSV_LINES, flight_csv_lines, table_path
 from tarmac.spec import EXTRACT_COLUMNS
 
 
@@ -18,7 +18,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     binding fields by each file's header; every column is text."""
     folder = fresh_folder(spark, "landing", "extracts")
     delimited.stage_lines_as_files(flight_csv_lines(spark, data_dir), folder)
-    return delimited.read_extract_files(spark, folder)
+    return delimited.read_extract_files(spark, folder, line_end="\n")
 
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +80,24 @@ d AS (SELECT file_name, string_split(line, ',') AS fields FROM flight_csv_lines
       WHERE line_no <> 1 AND line <> '')
 SELECT d.file_name, {', '.join(_scan_field_sql(c) for c in EXTRACT_COLUMNS)}
 FROM d JOIN h USING (file_name)"""
+
+
+def load_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the extract files that are new into the data folder's flight table, and give the
+    ledger of all files loaded so far."""
+    store = job_folder(spark, "extracts", fingerprint(table_path(data_dir.rstrip("/"), FLIGHT_CSV_LINES)))
+    loading.load_new_files(flight_csv_lines(spark, data_dir), store)
+    return loading.ledger(spark, store).drop("load")
+
+
+LOAD_EXTRACTS_JOB_SQL = rf"""
+WITH l AS (SELECT file_name, line_no, line, regexp_replace(line, '"[^"]*"', '', 'g') AS bare FROM flight_csv_lines),
+n AS (SELECT *, length(bare) - length(replace(bare, ',', '')) AS commas FROM l),
+h AS (SELECT file_name, commas AS expected,
+             list_sort(string_split(replace(line, '"', ''), ',')) = list_sort([{', '.join(f"'{c}'" for c in EXTRACT_COLUMNS)}]) AS ok
+      FROM n WHERE line_no = 1)
+SELECT file_name, coalesce(bool_or(ok), false) AS header_ok, count(*) FILTER (line_no <> 1) AS n_lines,
+       count(*) FILTER (line_no <> 1 AND line = '') AS n_empty,
+       count(*) FILTER (line_no <> 1 AND line <> '' AND commas IS DISTINCT FROM expected) AS n_quarantined,
+       count(*) FILTER (line_no <> 1 AND line <> '' AND commas = expected) AS n_loaded
+FROM n LEFT JOIN h USING (file_name) GROUP BY file_name"""

@@ -145,13 +145,22 @@ def model_report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def stored_split_linear(spark: SparkSession, data_dir: str) -> LinearRegressionModel:
+    """The elastic net fitted on the training split only, stored for reuse."""
+    estimator = models.linear_regression()
+
+    def fit(path: str) -> None:
+        train = prepared_with_split(spark, data_dir).where(F.col("split") == "train")
+        with persisted(rows_to_fit(train)) as cached:
+            estimator.fit(cached).write().save(path)
+
+    return LinearRegressionModel.load(stored_once(spark, model_folder(spark, data_dir, "split_linear", estimator), fit))
+
+
 def linear_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic net fitted on the training split only, predicting the test split."""
-    prepared = prepared_with_split(spark, data_dir)
-    with persisted(rows_to_fit(prepared.where(F.col("split") == "train"))) as train:
-        fitted = models.linear_regression().fit(train)
-    test = prepared.where(F.col("split") == "test")
-    return fitted.transform(test).select(KEY, LABEL, "prediction")
+    test = prepared_with_split(spark, data_dir).where(F.col("split") == "test")
+    return stored_split_linear(spark, data_dir).transform(test).select(KEY, LABEL, "prediction")
 
 
 # Boosted trees and factorization machine on the training split.

@@ -22,6 +22,12 @@ def lenient_float_sql(col: str) -> str:
             rf"TRY_CAST(regexp_replace({col}, '^\s+|\s+$', '', 'g') AS FLOAT) END")
 
 
+def flight_date_sql(prefix: str = "") -> str:
+    """The date of three text fields, null if they give none."""
+    year, month, day = (lenient_int_sql(prefix + c) for c in ("Year", "Month", "DayofMonth"))
+    return f"TRY_CAST(printf('%04d-%02d-%02d', {year}, {month}, {day}) AS DATE)"
+
+
 def bucket_sql(key: str, seed: int = 42) -> str:
     return (f"(CAST('0x' || substr(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 8) AS BIGINT)"
             " % 10000)")

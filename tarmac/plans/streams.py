@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.plans.models import stored_fm
 from tarmac.plans.preparation import stored_preparation
-from tarmac.session import fingerprint, job_folder
+from tarmac.plans.sqltext import flight_date_sql, lenient_int_sql
+from tarmac.session import fingerprint, job_folder, read_latest
 from tarmac.sources.tables import DEPARTURES, FLIGHT_RECORDS, table_path
 from tarmac.streaming import jobs
 
@@ -38,7 +39,22 @@ def missing_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         _folder(spark, "missing_counts", data_dir, FLIGHT_RECORDS))
     records = jobs.file_stream(spark, table_path(data_dir, FLIGHT_RECORDS), MAX_FILES)
     jobs.run_to_end(jobs.start_missing_counts(records, table, checkpoint))
-    return spark.read.parquet(table)
+    return read_latest(spark, table)
+
+
+def airport_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and departure delays per airport and day, each flight once; the table read back."""
+    table, checkpoint = jobs.stream_folders(_folder(spark, "airport_delays", data_dir, DEPARTURES))
+    reports = jobs.file_stream(spark, table_path(data_dir, DEPARTURES), MAX_FILES)
+    jobs.run_to_end(jobs.start_airport_delays(reports, table, checkpoint))
+    return jobs.airport_delays(spark, table)
+
+
+AIRPORT_DELAY_STREAM_SQL = f"""
+WITH reports AS (SELECT DISTINCT * EXCLUDE (departure_id, reported_at) FROM departures),
+flights AS (SELECT Origin, {flight_date_sql()} AS flight_date, {lenient_int_sql('DepDelay')} AS delay FROM reports)
+SELECT Origin, flight_date, count(*) AS n_flights, count(delay) AS n_delays, avg(delay) AS mean_dep_delay
+FROM flights WHERE flight_date IS NOT NULL GROUP BY 1, 2"""
 
 
 def score_departures_stream(spark: SparkSession, data_dir: str) -> DataFrame:

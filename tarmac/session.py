@@ -78,6 +78,50 @@ def publish(spark: SparkSession, staged: str, final: str) -> bool:
     return True
 
 
+def _version(number: int) -> str:
+    return f"version-{number:012d}"
+
+
+def latest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """The newest version of a table below ``folder``, or the newest below number ``before``."""
+    fs, p = _fs_path(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    names = [n for n in names if n.startswith("version-") and (before is None or n < _version(before))]
+    return os.path.join(folder, max(names)) if names else None
+
+
+class VersionedTable:
+    """A table that is replaced as a whole while others read it.
+
+    Every version is written beside the others and moved into place when it is complete, so
+    readers and restarts always find a whole table.  A version that exists already is left
+    as it is, though its rows are computed again, for a stream needs all of a batch's rows
+    read.  Versions that this run wrote are removed once two newer ones stand.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._written: list[str] = []
+
+    def write(self, df: DataFrame, number: int) -> None:
+        final = os.path.join(self._folder, _version(number))
+        staged = os.path.join(self._folder, f"staged-{uuid.uuid4().hex}")
+        df.write.parquet(staged)
+        if publish(self._spark, staged, final):
+            self._written.append(final)
+        while len(self._written) > 2:
+            fs, old = _fs_path(self._spark, self._written.pop(0))
+            fs.delete(old, True)
+
+
+def read_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete version of a :class:`VersionedTable`."""
+    path = latest_version(spark, folder)
+    if path is None:
+        raise FileNotFoundError(f"no version of a table in {folder}")
+    return spark.read.parquet(path)
+
+
 def stored_once(spark: SparkSession, final: str, write) -> str:
     """Create ``final`` once: ``write(path)`` fills a staging folder, which is then
     renamed into place.  Concurrent or repeated runs reuse the first published copy."""

@@ -37,7 +37,8 @@ def field_count(line: Column) -> Column:
     return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int")
 
 
-def _unquote_or_null(field: Column) -> Column:
+def unquoted_or_null(field: Column) -> Column:
+    """A field without the double quotes around it; null if it is empty."""
     value = F.regexp_replace(field, r'^"(.*)"$', "$1")
     return F.when(field.isNull() | (field == ""), F.lit(None).cast("string")).otherwise(value)
 
@@ -49,6 +50,16 @@ def headers(lines: DataFrame) -> DataFrame:
             .dropDuplicates(["file_name"]))
 
 
+def bound_fields(columns: Sequence[str]) -> list[Column]:
+    """Each column's value from an array ``fields``, at the place of its name in ``names``."""
+    out = []
+    for c in columns:
+        pos = F.array_position(F.col("names"), c)
+        field = F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int")))
+        out.append(unquoted_or_null(field).alias(c))
+    return out
+
+
 def bind_fields(data: DataFrame, head: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
     """Rows of ``file_name`` and ``columns`` (all text) from the data lines of files.
 
@@ -59,13 +70,7 @@ def bind_fields(data: DataFrame, head: DataFrame, columns: Sequence[str] = EXTRA
     line leaves its missing trailing columns null.
     """
     fields = data.where(F.col("line") != "").select("file_name", split_fields(F.col("line")).alias("fields"))
-    bound = fields.join(head, "file_name", "inner")
-    out = [F.col("file_name")]
-    for c in columns:
-        pos = F.array_position(F.col("names"), c)
-        field = F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int")))
-        out.append(_unquote_or_null(field).alias(c))
-    return bound.select(*out)
+    return fields.join(head, "file_name", "inner").select("file_name", *bound_fields(columns))
 
 
 def bind_by_header(lines: DataFrame, is_header: Column,
@@ -82,9 +87,11 @@ def _file_name(df: DataFrame) -> DataFrame:
 
 
 def read_extract_files(spark: SparkSession, path: str | Sequence[str],
-                       columns: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
+                       columns: Sequence[str] = EXTRACT_COLUMNS, line_end: str | None = None) -> DataFrame:
     """Read a folder, glob or list of extract files as one source, every column text.
 
+    Lines end with ``line_end``, or else with a line feed, a carriage return or both.
+
     The first line of every file is its header; all other lines are data, also if they
     repeat header text.  ``file_name`` is the name of the file (or of the partition folder
     that holds its parts, each with the header).
@@ -94,7 +101,7 @@ def read_extract_files(spark: SparkSession, path: str | Sequence[str],
     a part's header is left out by its text, and as many copies as the data hold are added.
     """
     found = ["file_name string"] if "file_name" in spark.read.text(path).columns else []
-    lines = (_file_name(spark.read.schema(", ".join(["value string", *found])).text(path))
+    lines = (_file_name(spark.read.schema(", ".join(["value string", *found])).text(path, lineSep=line_end))
              .select("file_name", F.col("_metadata.file_path").alias("part"),
                      (F.col("_metadata.file_block_start") == 0).alias("begins"), F.col("value").alias("line")))
     first = materialize(lines.where("begins").withColumn("at", F.monotonically_increasing_id())
@@ -114,13 +121,16 @@ def stage_lines_as_files(lines: DataFrame, folder: str, part_lines: int = 1_000_
     """Write ``file_name, line_no, line`` rows as text files, one folder per file name.
 
     A file of many lines becomes several parts of at most ``part_lines``, each starting with
-    the header, so no task writes more than that.
+    the header, so no task writes more than that.  Lines end with a line feed alone, as they
+    may hold a carriage return.  Files without a line 1 have no header to be read by and are
+    left out; loading quarantines their lines.
     """
     part = F.expr(f"(line_no - 2) div {part_lines}")
     last = lines.groupBy("file_name").agg(F.greatest(F.max(part), F.lit(0)).alias("_last"))
     head = (lines.where("line_no = 1").join(last, "file_name")
             .select("file_name", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_last").cast("long"))).alias("_part"), "line_no", "line"))
-    data = lines.where("line_no > 1").select("file_name", part.cast("long").alias("_part"), "line_no", "line")
+    data = (lines.where("line_no > 1").join(lines.where("line_no = 1").select("file_name"), "file_name", "left_semi")
+            .select("file_name", part.cast("long").alias("_part"), "line_no", "line"))
     rows = head.unionByName(data)
     (rows.repartition("file_name", "_part").sortWithinPartitions("file_name", "_part", "line_no")
      .select("file_name", "_part", "line").write.partitionBy("file_name", "_part").text(folder))

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("flight_records", "departures", "flight_csv_lines")
+TABLES = ("flight_records", "departures", "flight_csv_lines", "departure_outcomes")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

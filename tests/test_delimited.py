@@ -50,6 +50,14 @@ def test_read_files_as_one_source(spark, tmp_path):
     assert dict(files.dtypes)["Year"] == "string"
 
 
+def test_carriage_returns_and_files_without_header(spark, tmp_path):
+    odd = [f"{v}\r" if c == "TailNum" else v for c, v in zip(EXTRACT_COLUMNS, ROW)]
+    rows = [("a.csv", 1, ORDERED), ("a.csv", 2, ",".join(odd)), ("a.csv", 3, ",".join(ROW) + "\r"), ("none.csv", 2, ",".join(ROW))]
+    delimited.stage_lines_as_files(spark.createDataFrame(rows, _lines(spark).schema), str(tmp_path / "in"))
+    got = delimited.read_extract_files(spark, str(tmp_path / "in"), line_end="\n").collect()
+    assert sorted((r.file_name, r.TailNum, r.LateAircraftDelay) for r in got) == [("a.csv", "N1", "NA\r"), ("a.csv", "N1\r", "NA")]
+
+
 def test_malformed_and_header_check(spark):
     bad = delimited.malformed_lines(_lines(spark)).collect()
     assert [(r.file_name, r.line_no, r.n_fields, r.n_expected) for r in bad] == [("a.csv", 4, 26, 29)]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from tarmac.functions.numbers import is_missing_text, lenient_float, lenient_int
+import pytest
+from pyspark.sql import functions as F
+
+from tarmac.functions.numbers import is_missing_text, lenient_float, lenient_int, plain_decimal
 from tarmac.plans.cleaning import cast_validation_counts
 
 CASES = [
@@ -75,3 +78,10 @@ def test_lenient_int_matches_python_rule(spark):
         assert got == [_python_rule(t) for t in batch]
 
     check()
+
+
+@pytest.mark.parametrize("text, plain", [("606", "606"), ("606.50", "606.5"), ("0.00000000001", "0.00000000001"), ("-0.00025", "-0.00025"),
+                                         ("1" + 30 * "0", "1" + 30 * "0"), ("16777216", "16777216"), ("0012", "12")])
+def test_plain_decimal(spark, text, plain):
+    value = lenient_float(F.lit(text))
+    assert spark.range(1).select(plain_decimal(value)).first()[0] == plain
