@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import evaluation, models, splitting
+from tarmac.operators.refresh import RefreshedModel
 from tarmac.plans.preparation import history_fingerprint, prepared_flights, stored_preparation
 from tarmac.plans.sqltext import PREPARED_NUMBERS_CTE, bucket_sql
 from tarmac.session import fingerprint, fresh_folder, job_folder, persisted, rows_to_fit, stored_once
-from tarmac.sources.tables import departures
+from tarmac.sources.tables import FLIGHT_RECORDS, departures, flight_records, table_path
 from tarmac.spec import FLIGHTS
 
 KEY = "flight_id"
@@ -92,6 +93,12 @@ def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.linear_coefficients(spark, model)
 
 
+def linear_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The elastic net after taking up each extract file that is new, in the form of ``linear_fit``."""
+    folder = job_folder(spark, "refresh", fingerprint(table_path(data_dir.rstrip("/"), FLIGHT_RECORDS)))
+    return RefreshedModel(spark, folder).refresh(flight_records(spark, data_dir)).select("slot", "coefficient")
+
+
 def linear_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     _, folder = stored_linear(spark, data_dir)
     return spark.read.parquet(os.path.join(folder, "history"))
