@@ -12,14 +12,14 @@ from tarmac.session import fresh_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write a DataFrame to a new folder below the cluster's shared one and read it back.
 
     This cuts the lineage, survives the loss of executors, and lets Spark plan later
     joins from the table's real size.
     """
     path = fresh_folder(df.sparkSession, "llm", name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

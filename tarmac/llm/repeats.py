@@ -148,7 +148,7 @@ def _followed(docs: DataFrame, length: int, bits, large=None) -> DataFrame:
 
 def _different(segments: DataFrame) -> DataFrame:
     """Each segment once, with the least document that has it."""
-    return saved(segments.groupBy("seed", "segment").agg(F.min("doc_id").alias("doc_id")), "segments")
+    return saved(segments.groupBy("seed", "segment").agg(F.min("doc_id").alias("doc_id")), "segments", "zstd")
 
 
 def grouped_segments(docs: DataFrame, length: int, bits) -> tuple[DataFrame, list[tuple[int, np.ndarray]]]:
@@ -230,6 +230,38 @@ def first_documents(segments: list[bytes], docs: np.ndarray, length: int) -> lis
     return [first[e - n:e - length] for e, n in zip(ends, sizes)]
 
 
+def _name(segment: bytes) -> np.int64:
+    return np.uint64(xxhash.xxh3_64_intdigest(segment)).view(np.int64)
+
+
+_FIRST = "name long, begin long, end long, first long"
+
+
+def _first_passages(segments: DataFrame, length: int) -> DataFrame:
+    """For the runs of passages of each segment, by its ``name``, the first document that has them.
+
+    Only segments that share their seed with a different one are shuffled and compared.  The
+    first document of any other is the one found with it.
+    """
+    spark = segments.sparkSession
+    several = segments.groupBy("seed").count().where("count > 1")
+    bits = spark.sparkContext.broadcast(hash_filter(several, "seed"))
+
+    @F.pandas_udf("boolean")
+    def is_compared(seed: pd.Series) -> pd.Series:
+        return pd.Series(in_filter(bits.value, seed.to_numpy()))
+
+    def alone(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rest = frame[~in_filter(bits.value, frame["seed"].to_numpy())]
+            yield pd.DataFrame({"name": np.array([_name(t) for t in rest["segment"]], np.int64), "begin": 0,
+                                "end": rest["segment"].str.len().to_numpy(), "first": rest["doc_id"].to_numpy()})
+
+    compared = (segments.where(is_compared("seed")).repartition("seed").sortWithinPartitions("seed")
+                .mapInPandas(_first_rows(length), _FIRST))
+    return saved(segments.mapInPandas(alone, _FIRST).unionByName(compared), "first-passages")
+
+
 def _first_rows(length: int):
     """A function over segments sorted by seed: runs of passages with the same first document."""
 
@@ -242,7 +274,7 @@ def _first_rows(length: int):
             firsts |= zip(several, first_documents([segments[i] for i in several], docs[several], length))
         out = []
         for i, first in firsts.items():
-            name = np.uint64(xxhash.xxh3_64_intdigest(segments[i])).view(np.int64)
+            name = _name(segments[i])
             cut = np.flatnonzero(np.diff(first)) + 1 if len(first) > 1 else []
             begins, ends = [0, *cut], [*cut, len(segments[i]) - length + 1]
             out += [(name, a, b + length - 1, first[a]) for a, b in zip(begins, ends)]
@@ -283,8 +315,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "removed", "kept")
     bits = docs.sparkSession.sparkContext.broadcast(shared_seeds(docs, length))
     segments, large = grouped_segments(docs, length, bits)
-    first = saved(segments.repartition("seed").sortWithinPartitions("seed")
-                  .mapInPandas(_first_rows(length), "name long, begin long, end long, first long"), "first-passages")
+    first = _first_passages(segments, length)
     places = _followed(docs, length, bits, docs.sparkSession.sparkContext.broadcast(large))
     spans = places.join(first, "name").where("first < doc_id")
     spans = (spans.select("doc_id", "hash", F.struct((F.col("start") + F.col("begin")).alias("s"), (F.col("start") + F.col("end")).alias("e")).alias("span"))
