@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +26,24 @@ def saved(df: DataFrame, name: str, compression: str | None = None) -> DataFrame
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keeps_columns(*taken: str):
+    """Let an operator on documents bear columns named like those that it works with.
+
+    These are the names that begin with ``_`` and the ones ``taken``.  Such columns have other
+    names while the operator works, so expressions given to it can't use them.
+    """
+
+    def keeping(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def run(docs: DataFrame, *args, **options) -> DataFrame:
+            held = {c: f"kept:{c}" for c in docs.columns if c.startswith("_") or c in taken}
+            found = operator(docs.withColumnsRenamed(held), *args, **options)
+            return found.withColumnsRenamed({new: c for c, new in held.items()})
+        return run
+
+    return keeping
+
+
 def count_matches(text: Column, pattern: str) -> Column:
     """Number of matches of a pattern in a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(pattern)), F.lit(0)).cast("long")

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import attach, keys, saved
+from tarmac.llm.common import attach, keeps_columns, keys, saved
 
 #: What parts words: everything in ASCII but digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -99,6 +99,7 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), begin, add, lambda seen: seen["words"])
 
 
+@keeps_columns()
 def find_contamination(docs: DataFrame, items: DataFrame, width: int = 13, percent: int = 5) -> DataFrame:
     """Add to each document what it shares with a benchmark.
 

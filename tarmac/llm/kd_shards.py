@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import hash_bucket, running_total, saved
+from tarmac.llm.common import hash_bucket, keeps_columns, running_total, saved
 
 _BITS = 21       # of a scaled dimension, and of the hash below it
 _STEP = 14       # bits settled by one histogram
@@ -26,6 +26,7 @@ def shards_for(total_bytes: int, target_bytes: int) -> int:
     return max(1, math.ceil(total_bytes / max(1, target_bytes)))
 
 
+@keeps_columns()
 def shard_documents(docs: DataFrame, size: Column, dimensions: dict[str, Column],
                     shards: int | None = None, target_bytes: int | None = None) -> DataFrame:
     """Add ``shard`` (0 to shards - 1) and ``slot`` (gapless from 0 in each shard).

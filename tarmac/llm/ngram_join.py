@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import attach, hash_filter, in_filter, saved, text_hash
+from tarmac.llm.common import attach, hash_filter, in_filter, keeps_columns, saved, text_hash
 from tarmac.llm.components import connected_components
 
 #: Shared leading shingles that make a pair worth comparing.
@@ -240,6 +240,7 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     return placed.join(least, "group").unionByName(alone)
 
 
+@keeps_columns()
 def one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The documents without their near copies: of each component the least id stays.
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import attach, hash_filter, in_filter, saved, text_hash
+from tarmac.llm.common import attach, hash_filter, in_filter, keeps_columns, saved, text_hash
 
 _GRAM = 24                  # bytes of a seed
 _CHUNK = 2_000_000          # bytes of text or segments handled at once
@@ -299,6 +299,7 @@ def _first_rows(length: int):
     return find
 
 
+@keeps_columns()
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """Add ``n_bytes``, ``n_removed``, ``n_spans``, ``removed`` and ``kept`` to each document.
 

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import attach, hash_bucket, keys, running_total, saved
+from tarmac.llm.common import attach, hash_bucket, keeps_columns, keys, running_total, saved
 
 #: Points lie on a grid of this many steps; the multiplier is the grid over the golden ratio.
 GRID = 1 << 31
@@ -81,6 +81,7 @@ def mix_schedule(targets: DataFrame, block: int) -> DataFrame:
             .where("epoch < _epochs").select("slot", "source_no", "block", "epoch"))
 
 
+@keeps_columns("source_no")
 def mix_sources(docs: DataFrame, size: Column, weights: Sequence[int] = (5, 2, 1), share: float = 1.5,
                 most: float = 2.0, block: int = 128, seed: int = 17) -> DataFrame:
     """Say how much of each document the mix takes.
@@ -127,6 +128,7 @@ def mix_sources(docs: DataFrame, size: Column, weights: Sequence[int] = (5, 2, 1
                          taken.cast("long").alias("taken"), copies.cast("int").alias("copies"))
 
 
+@keeps_columns("source_no")
 def draw_documents(docs: DataFrame, size: Column) -> DataFrame:
     """The mix as whole documents: each row as often as the mix reaches its first word.
 
