@@ -36,7 +36,7 @@ def clean_flights_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running missing-value counts per raw column; the totals table read back."""
     table, checkpoint = jobs.stream_folders(
-        _folder(spark, "missing_counts", data_dir, FLIGHT_RECORDS))
+        _folder(spark, "missing_totals", data_dir, FLIGHT_RECORDS))
     records = jobs.file_stream(spark, table_path(data_dir, FLIGHT_RECORDS), MAX_FILES)
     jobs.run_to_end(jobs.start_missing_counts(records, table, checkpoint))
     return read_latest(spark, table)
@@ -58,11 +58,14 @@ FROM flights WHERE flight_date IS NOT NULL GROUP BY 1, 2"""
 
 
 def score_departures_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take-off reports scored as they arrive with the stored preparation and model."""
+    """Take-off reports scored as they arrive with the stored preparation and model.
+
+    Each fitted model has a table of its own, so predictions of different models never mix.
+    """
     prep = stored_preparation(spark, data_dir)
-    model, _ = stored_fm(spark, data_dir)
+    model, path = stored_fm(spark, data_dir)
     table, checkpoint = jobs.stream_folders(
-        _folder(spark, "score_departures", data_dir, DEPARTURES))
+        _folder(spark, f"score_departures-{fingerprint(path)}", data_dir, DEPARTURES))
     reports = jobs.file_stream(spark, table_path(data_dir, DEPARTURES), MAX_FILES)
     jobs.run_to_end(jobs.start_scoring(reports, prep, model, table, checkpoint))
     return spark.read.parquet(table)
