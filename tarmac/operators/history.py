@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.dates import flight_date
+from tarmac.functions.dates import flight_date, minute_of_day
 from tarmac.functions.numbers import lenient_int
 from tarmac.operators.cleaning import filter_not_cancelled
 from tarmac.session import fresh_folder, materialize
@@ -38,21 +38,15 @@ def recent_delays(records: DataFrame, groups: Mapping[str, str] = RECENT, days:
     return out.select("flight_id", *groups.values())
 
 
-def _minute_of_day(clock: str) -> Column:
-    """Minutes since midnight of an ``hhmm`` text, 0 to 2400; null if it is no such time."""
-    time = lenient_int(clock)
-    return F.when((time >= 0) & (time <= 2400) & (time % 100 < 60), F.floor(time / 100) * 60 + time % 100)
-
-
 def with_moments(flights: DataFrame) -> DataFrame:
     """Add ``departed`` and ``landed``, in minutes since 1970 by the local clock.
 
     Only the clock time of a landing is recorded.  Its day is the one that brings it closest
     to the departure plus the elapsed time, or the earlier of two that are equally close.
     """
-    departed = F.unix_date(flight_date()).cast("long") * 1440 + _minute_of_day("CRSDepTime") + lenient_int("DepDelay")
+    departed = F.unix_date(flight_date()).cast("long") * 1440 + minute_of_day("CRSDepTime") + lenient_int("DepDelay")
     expected = F.col("departed") + lenient_int("ActualElapsedTime")
-    late = F.pmod(_minute_of_day("ArrTime") - expected + 720, F.lit(1440)) - 720
+    late = F.pmod(minute_of_day("ArrTime") - expected + 720, F.lit(1440)) - 720
     return flights.withColumn("departed", departed).withColumn("landed", expected + late)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import history
-from tarmac.plans.sqltext import flight_date_sql, lenient_int_sql
+from tarmac.plans.sqltext import flight_date_sql, lenient_int_sql, minute_sql
 from tarmac.sources.tables import flight_records
 
 
@@ -32,17 +32,12 @@ def inbound_flight_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.inbound_flights(flight_records(spark, data_dir))
 
 
-def _minute_sql(column: str) -> str:
-    t = f"({lenient_int_sql(column)})"
-    return f"CASE WHEN {t} BETWEEN 0 AND 2400 AND {t} % 100 < 60 THEN {t} // 100 * 60 + {t} % 100 END"
-
-
 INBOUND_FLIGHT_DELAY_SQL = rf"""
 WITH kept AS (
   SELECT flight_id, Origin, Dest, nullif(ltrim(upper(regexp_replace(TailNum, '^\s+|\s+$', '', 'g')), '0'), '') AS used,
          upper(regexp_replace(TailNum, '^\s+|\s+$', '', 'g')) AS tail, {lenient_int_sql('ArrDelay')} AS delay,
-         date_diff('day', DATE '1970-01-01', {flight_date_sql()}) * 1440 + {_minute_sql('CRSDepTime')} + {lenient_int_sql('DepDelay')} AS departed,
-         {lenient_int_sql('ActualElapsedTime')} AS elapsed, {_minute_sql('ArrTime')} AS clock
+         date_diff('day', DATE '1970-01-01', {flight_date_sql()}) * 1440 + {minute_sql('CRSDepTime')} + {lenient_int_sql('DepDelay')} AS departed,
+         {lenient_int_sql('ActualElapsedTime')} AS elapsed, {minute_sql('ArrTime')} AS clock
   FROM flight_records WHERE Cancelled = '0'),
 days AS (SELECT *, unnest([-1, 0, 1]) + (departed + elapsed) // 1440 AS day FROM kept WHERE used IS NOT NULL),
 landings AS (

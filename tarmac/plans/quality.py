@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.numbers import lenient_int
-from tarmac.plans.sqltext import lenient_int_sql
+from tarmac.operators import consistency
+from tarmac.plans.sqltext import flight_date_sql, lenient_int_sql, minute_sql
+from tarmac.session import fresh_folder
 from tarmac.sources.tables import flight_records
 from tarmac.spec import EXTRACT_COLUMNS, FLIGHTS
 
@@ -141,3 +143,33 @@ WITH rows AS (SELECT UniqueCarrier, {lenient_int_sql('Year')} AS y, {lenient_int
 SELECT UniqueCarrier, y AS "Year", m AS "Month", count(*) AS n_flights, count(delay) AS n_delays,
        avg(delay) AS mean_arr_delay, stddev_samp(delay) AS stddev_arr_delay
 FROM rows GROUP BY ALL"""
+
+
+def record_consistency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract file and rule, how many records were checked and how many contradict themselves.
+
+    The contradicting records are written whole, with the rules that they break, in the run's folder.
+    """
+    records = flight_records(spark, data_dir)
+    consistency.broken_rules(records).write.parquet(fresh_folder(spark, "runs", "contradictions"))
+    return consistency.rule_counts(records)
+
+
+def _rule_sql(rule: str, holds: str) -> str:
+    readable = " AND ".join(f"{c} IS NOT NULL" for c in consistency.RULES[rule])
+    return f"SELECT source_file, '{rule}' AS rule, {readable} AS checked, coalesce({holds}, false) AS holds FROM numbers"
+
+
+_NUMBERS_SQL = ", ".join(f"CAST({lenient_int_sql(c)} AS BIGINT) AS {c}" for c in sorted({c for columns in consistency.RULES.values() for c in columns}))
+
+RECORD_CONSISTENCY_JOB_SQL = f"""
+WITH numbers AS (SELECT source_file, {flight_date_sql()} AS date, {minute_sql('DepTime')} AS left_at, {minute_sql('CRSDepTime')} AS due_at, {_NUMBERS_SQL}
+                 FROM flight_records),
+checks AS ({" UNION ALL ".join([
+    _rule_sql("weekday", "isodow(date) = DayOfWeek"),
+    _rule_sql("departure", "(due_at + DepDelay - left_at) % 1440 = 0"),
+    _rule_sql("elapsed", "ActualElapsedTime = TaxiOut + AirTime + TaxiIn"),
+    _rule_sql("arrival", "ArrDelay - DepDelay = ActualElapsedTime - CRSElapsedTime"),
+    _rule_sql("causes", "CarrierDelay + WeatherDelay + NASDelay + SecurityDelay + LateAircraftDelay = ArrDelay")])})
+SELECT source_file, rule, count(*) FILTER (WHERE checked) AS n_checked, count(*) FILTER (WHERE checked AND NOT holds) AS n_broken
+FROM checks GROUP BY ALL"""

@@ -28,6 +28,12 @@ def flight_date_sql(prefix: str = "") -> str:
     return f"TRY_CAST(printf('%04d-%02d-%02d', {year}, {month}, {day}) AS DATE)"
 
 
+def minute_sql(col: str) -> str:
+    """Minutes since midnight of an hhmm text, null if it is no clock time."""
+    t = f"({lenient_int_sql(col)})"
+    return f"CASE WHEN {t} BETWEEN 0 AND 2400 AND {t} % 100 < 60 THEN {t} // 100 * 60 + {t} % 100 END"
+
+
 def bucket_sql(key: str, seed: int = 42) -> str:
     return (f"(CAST('0x' || substr(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 8) AS BIGINT)"
             " % 10000)")

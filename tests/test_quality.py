@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tarmac.operators import consistency
 from tarmac.plans.quality import late_records_counts, repeated_records_counts, route_delays
 from tarmac.spec import EXTRACT_COLUMNS
 from tests.flights import edge_rows
@@ -60,3 +61,22 @@ def test_route_delays_ignore_missing(spark):
     ord_den = rows[("ORD", "DEN")]
     assert ord_den.n_flights == 1 and ord_den.n_delay == 0 and ord_den.mean_arr_delay is None
     assert ord_den.mean_dep_delay == 40.0
+
+
+def test_contradicting_records(spark):
+    """Made-up changes to one record, each with the rules that it breaks."""
+    def broken(**replace):
+        found = consistency.broken_rules(edge_rows(spark, replace)).where("flight_id = 1").collect()
+        return set(found[0].broken) if found else set()
+
+    assert broken() == set() and broken(DepTime="0905.0", DayOfWeek=" 1 ") == set()
+    assert broken(DayofMonth="8") == broken(Month="13") == {"weekday"}
+    assert broken(DepTime="2405") == broken(DepTime="865") == {"departure"}
+    assert broken(DepTime="2400", CRSDepTime="2355") == set()
+    assert broken(TaxiIn="6") == {"elapsed"} and broken(TaxiIn="NA") == set()
+    assert broken(ArrDelay="11") == {"arrival"}
+    causes = dict(CarrierDelay="4", WeatherDelay="0", NASDelay="6", SecurityDelay="0", LateAircraftDelay="0")
+    assert broken(**causes) == set() and broken(**causes | {"NASDelay": "5"}) == {"causes"}
+    counts = {r.rule: (r.n_checked, r.n_broken) for r in consistency.rule_counts(edge_rows(spark, causes)).collect()}
+    assert set(counts) == set(consistency.RULES) and counts["causes"] == (1, 0) and counts["weekday"] == (6, 0)
+    assert consistency.rule_counts(edge_rows(spark).limit(0)).count() == 0

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import evaluation, importance
-from tarmac.plans import jobs, models, validation
+from tarmac.operators.drift import distribution_drift
+from tarmac.plans import jobs, models, preparation, validation
 from tarmac.sources.tables import flight_records
 from tarmac.spec import NUMERIC_FEATURES
 from tests.compare import assert_same_rows, duckdb_rows
@@ -70,3 +71,50 @@ def test_known_delays_only(spark, sf0001):
     _, [(width,)] = duckdb_rows(sf0001, """SELECT 11 + count(DISTINCT Origin) + count(DISTINCT Dest) + count(DISTINCT UniqueCarrier) + count(DISTINCT TailNum)
         FROM flight_records WHERE Cancelled = '0' AND TRY_CAST(ArrDelay AS DOUBLE) IS NOT NULL""")
     assert prepared.count() == n and prepared.first().features.size == width
+
+
+def test_errors_by_group_add_up(spark, sf0001):
+    rows = validation.error_by_group(spark, sf0001).collect()
+    scored = models.gbt_fit_predict(spark, sf0001)
+    total = scored.agg(F.count("*"), F.sum((F.col("ArrDelay") - F.col("prediction")) ** 2)).first()
+    for variable in ("Month", "DayOfWeek", "Origin", "Dest", "UniqueCarrier", "TailNum"):
+        part = [r for r in rows if r.variable == variable]
+        assert (sum(r.n for r in part), sum(r.n * r.rmse ** 2 for r in part)) == pytest.approx(tuple(total))
+        by_value = scored.join(flight_records(spark, sf0001).select("flight_id", F.col(variable).alias("v")), "flight_id")
+        if variable in ("Origin", "TailNum"):
+            assert {r.value: r.n for r in part} == {r.v: r["count"] for r in by_value.groupBy("v").count().collect()}
+    assert all(r.rmse >= abs(r.bias) for r in rows)
+
+
+def test_drift_of_small_tables(spark):
+    before = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (None, None)], "x int, s string")
+    after = spark.createDataFrame([(3, "b"), (3, "B")], "x int, s string")
+
+    def drift(a, b):
+        return {r.variable: tuple(r)[1:] for r in distribution_drift(a, b, ["x"], ["s"]).collect()}
+
+    assert drift(before, after) == {"x": (3, 2, pytest.approx(2 / 3)), "s": (3, 2, pytest.approx(2 / 3))}
+    assert drift(before, before.union(before)) == {"x": (3, 6, 0.0), "s": (3, 6, 0.0)}
+    assert drift(before, after.limit(0)) == {"x": (3, 0, None), "s": (3, 0, None)}
+    assert drift(before.limit(0), after.limit(0)) == {"x": (0, 0, None), "s": (0, 0, None)}
+
+
+def test_regression_with_delay_history(spark, sf0001):
+    base, wide = sorted(validation.delay_history_job(spark, sf0001).collect(), key=lambda r: r.model)
+    mean = models.baseline_mean_rmse(spark, sf0001).first()
+    assert (base.model, wide.model, wide.n_features - base.n_features) == ("base", "history", 5)
+    assert {(r.n_train, r.n_test) for r in (base, wide)} == {(mean.n_train, mean.n_test)}
+    assert base.rmse == pytest.approx(evaluation.rmse(models.linear_fit_predict(spark, sf0001), "ArrDelay").first().rmse)
+    assert max(base.rmse, wide.rmse) < mean.rmse
+
+
+def test_delay_ranges(spark, sf001):
+    ranges = validation.delay_range_job(spark, sf001)
+    without = preparation.apply_preparation_departures(spark, sf001).where("features is null").select("departure_id")
+    assert {r[0] for r in ranges.where("lower is null or upper is null").select("departure_id").collect()} == {r[0] for r in without.collect()}
+    actual = spark.read.parquet(f"{sf001}/departure_outcomes.parquet").select("departure_id", F.expr("try_cast(ArrDelay as double)").alias("y"))
+    n, within, width = (ranges.join(actual, "departure_id").where("y is not null and lower is not null")
+                        .agg(F.count("*"), F.avg(F.expr("y between lower and upper").cast("int")), F.avg(F.expr("upper - lower"))).first())
+    assert abs(within - 0.9) <= max(0.02, n ** -0.5)
+    low, high = flight_records(spark, sf001).select(F.expr("try_cast(ArrDelay as double)").alias("y")).approxQuantile("y", [0.05, 0.95], 0.001)
+    assert 0 < width < (high - low) / 2
