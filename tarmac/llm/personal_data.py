@@ -14,7 +14,9 @@ combinations over the whole corpus: a table of a few thousand rows, whatever its
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -104,8 +106,9 @@ def find_spans(texts: pd.Series) -> pd.Series:
         found = formatted_spans(text)
         if _DIGIT.search(text):
             taken = sorted((s, e) for _, s, e in found)
-            found += [(4, *m.span()) for m in _SECRET.finditer(text)
-                      if not any(s < m.end() and m.start() < e for s, e in taken)]
+            starts, reach = [s for s, _ in taken], [0, *accumulate((e for _, e in taken), max)]
+            # Of the spans that begin before a string ends, none may reach into it.
+            found += [(4, *m.span()) for m in _SECRET.finditer(text) if reach[bisect_left(starts, m.end())] <= m.start()]
         out.append([(k, s, e, _code(text, k, s, e)) for k, s, e in sorted(found)])
     return pd.Series(out)
 

@@ -110,7 +110,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its rule statistics and whether it is kept."""
     judged = rule_forest.judge_quality(documents(spark, data_dir), read_table(spark, data_dir, "labels"))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "scores")
 
 
 def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 Each document gets counts (words, symbols, repeated lines and phrases, capitals, ...).
 Fixed rules reject the plainly bad.  The rest is judged by how easily random splits set a
 document's statistics apart from those of others: short paths through the trees mean an
-odd document.  How odd is too odd is set by all rows labelled good or bad.
+odd document.  One forest splits on all statistics and finds odd combinations; one more for
+each statistic finds a document that is odd in that alone, which the others would hide.  How
+odd is too odd is set for each forest by all rows labelled good or bad.
 """
 
 from __future__ import annotations
@@ -57,6 +59,10 @@ def features(frame: pd.DataFrame) -> np.ndarray:
                             frame["n_repeat_words"] / n, frame["n_capitals"] / chars, frame["n_marks"] / n])
 
 
+#: A threshold that no score reaches.
+NEVER = 1001
+
+
 class IsolationForest:
     """Random trees over a bounded sample, kept as flat arrays.
 
@@ -107,44 +113,63 @@ def _path_length(n: int) -> float:
     return 0.0 if n < 2 else 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n
 
 
-def score_threshold(labelled: pd.DataFrame, most_lost: float) -> float:
-    """The score from which a document is rejected.
+def score_threshold(labelled: pd.DataFrame, most_lost: float) -> int:
+    """The score, in thousandths, from which a document is rejected.
 
-    ``labelled`` has counts ``n`` by ``quality`` and score class ``score`` (thousandths).
+    ``labelled`` has counts ``n`` by ``quality`` and ``score``.
     Takes the threshold that best parts good rows from bad ones among those that lose at
     most the given share of good rows; rejects nothing if a label has no rows.
     """
     good, bad = (np.bincount(x["score"], x["n"], 1002)[::-1].cumsum()[::-1]
                  for x in (labelled[labelled["quality"] == 1], labelled[labelled["quality"] == 0]))
     if not good[0] or not bad[0]:
-        return 2.0
+        return NEVER
     gain = np.where(good / good[0] <= most_lost, bad / bad[0] - good / good[0], -1)
-    return int(np.argmax(gain)) / 1000 if gain.max() > 0 else 2.0
+    return int(np.argmax(gain)) if gain.max() > 0 else NEVER
+
+
+def fit_forests(sample: np.ndarray, seed: int = 5) -> list[tuple[list[int], IsolationForest]]:
+    """The forest on all columns and one on each, with the columns that they read."""
+    every = list(range(sample.shape[1]))
+    return [(every, IsolationForest(sample, seed=seed))] + [([c], IsolationForest(sample[:, [c]], trees=50, seed=seed)) for c in every]
+
+
+def _sample(rows: DataFrame, size: int) -> pd.DataFrame:
+    """The rows of the ``size`` least hashes; only about twice as many are sorted."""
+    hashed = F.xxhash64("doc_id", *STATISTICS)
+    share = min(1.0, 2 * size / max(1, rows.count()))
+    bound = min(int((share - 0.5) * 2 ** 64), 2 ** 63 - 1)
+    return rows.where(hashed <= bound).orderBy(hashed, *STATISTICS).limit(size).select(*STATISTICS).toPandas()
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, most_lost: float = 0.01) -> DataFrame:
-    """``doc_id``, the statistics, ``base_failed``, ``score`` and ``kept`` of each document.
+def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, most_lost: float = 0.01, seed: int = 5) -> DataFrame:
+    """``doc_id``, the statistics, ``base_failed``, ``scores`` and ``kept`` of each document.
 
     The fixed rules reject fewer than 50 words, or more than half of the words in repeated
-    phrases.  The forest is fitted on at most ``sample_rows`` documents that pass them, the
-    threshold on all labelled ones (``labels``: ``doc_id``, ``quality`` 0 or 1; null labels
-    don't count).  Without labels of both kinds only the fixed rules reject.  Repeated rows
-    are judged alike; a null text has no words and is rejected.
+    phrases.  The forests are fitted on at most ``sample_rows`` documents that pass them.
+    ``scores`` has a document's oddness in thousandths for each forest; one that reaches its
+    threshold rejects.  Thresholds are set on all labelled rows (``labels``: ``doc_id``,
+    ``quality`` 0 or 1; null labels don't count), and together lose at most the share
+    ``most_lost`` of the good ones.  Without labels of both kinds only the fixed rules reject.
+
+    Repeated rows are judged alike; a null text has no words and is rejected; an empty table
+    gives an empty one.
     """
     measure = F.pandas_udf(text_statistics, _SCHEMA)
     counted = saved(docs.select("doc_id", measure("text").alias("s")).select("doc_id", "s.*"), "rule-statistics")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed)
-    sample = (counted.where("not base_failed").orderBy(F.xxhash64("doc_id", *STATISTICS), *STATISTICS)
-              .limit(sample_rows).select(*STATISTICS).toPandas())
-    forest = IsolationForest(features(sample))
+    forests = fit_forests(features(_sample(counted.where("not base_failed"), sample_rows)), seed)
 
-    @F.pandas_udf("double")
+    @F.pandas_udf("array<int>")
     def score(rows: pd.DataFrame) -> pd.Series:
-        return pd.Series(forest.score(features(rows)))
+        values = features(rows)
+        return pd.Series(list(np.column_stack([forest.score(values[:, columns]) * 1000 for columns, forest in forests]).round().astype("int32")))
 
-    scored = saved(counted.withColumn("score", F.round(score(F.struct(*STATISTICS)), 3)), "rule-scores")
+    scored = saved(counted.withColumn("scores", score(F.struct(*STATISTICS))), "rule-scores")
     labelled = (scored.where("not base_failed").join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-                .groupBy("quality", (F.col("score") * 1000).cast("int").alias("score")).agg(F.count("*").alias("n")).toPandas())
-    threshold = score_threshold(labelled, most_lost)
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") < threshold))
+                .select("quality", F.posexplode("scores").alias("forest", "score"))
+                .groupBy("forest", "quality", "score").agg(F.count("*").alias("n")).toPandas())
+    thresholds = [score_threshold(labelled[labelled["forest"] == i], most_lost / len(forests)) for i in range(len(forests))]
+    odd = F.exists(F.arrays_zip("scores", F.array(*map(F.lit, thresholds)).alias("most")), lambda s: s["scores"] >= s["most"])
+    return scored.withColumn("kept", ~F.col("base_failed") & ~odd)

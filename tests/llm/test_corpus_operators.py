@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+import re
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -86,6 +90,60 @@ def test_personal_data(spark):
     assert len(found[9]) == 1
 
 
+def _plain_spans(text: str) -> list[tuple[int, int, int]]:
+    """Spans of fixed formats by searching the text with one pattern each."""
+    def luhn(digits):
+        return sum(int(d) if i % 2 == 0 else sum(map(int, str(2 * int(d)))) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def digits(found):
+        return re.sub("[^0-9]", "", found)
+
+    rules = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p) <= 255 for p in t.split("."))),
+             (r"[0-9]([ -]?[0-9])+", lambda t: 16 <= len(digits(t)) <= 19 and luhn(digits(t))),
+             (r"\+[0-9][ ().0-9-]+[0-9]", lambda t: 8 <= len(digits(t)) <= 15)]
+    return [(kind, *m.span()) for kind, (pattern, valid) in enumerate(rules) for m in re.finditer(pattern, text) if valid(m[0])]
+
+
+def test_fixed_formats_equal_a_plain_search():
+    # Made up for the test: pieces of addresses and numbers in any order.
+    pieces = ["a", "x.y", "@", "@b.org", ".", "-", " ", "+", "(", ")", "1", "25", "10.0.0.1", "256", "4539 1488 0343 6467", "00", "é", "_", "+1 212 555"]
+    random_pieces = random.Random(4)
+    for _ in range(20_000):
+        text = "".join(random_pieces.choices(pieces, k=random_pieces.randint(1, 14)))
+        assert sorted(personal_data.formatted_spans(text)) == sorted(_plain_spans(text)), text
+        found = personal_data.find_spans(pd.Series([text]))[0]
+        fixed = [s[:3] for s in found if s[0] < 4]
+        secrets = [m.span() for m in personal_data._SECRET.finditer(text) if not any(s < m.end() and m.start() < e for _, s, e in fixed)]
+        assert [s[1:3] for s in found if s[0] == 4] == secrets
+
+
+def test_personal_data_in_long_and_missing_texts(no_docs):
+    text = "a1b2c3d4e5f6a7b8 x@y.org 10.0.0.1 " * 30_000          # made up for the test
+    begin = time.perf_counter()
+    assert len(personal_data.find_spans(pd.Series([text]))[0]) == 90_000
+    assert time.perf_counter() - begin < 10                       # comparing all pairs takes minutes
+    assert personal_data.find_personal_data(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_odd_documents_are_found_among_unseen_ones(seed):
+    """Forests and thresholds from one half of made-up statistics judge the other half."""
+    r = np.random.default_rng(seed)
+    n, bad = 6000, r.random(6000) < 0.08
+    words = r.integers(60, 2000, n)
+    rows = pd.DataFrame({"n_words": words, "word_chars": words * r.normal(5, 0.2, n), "n_symbols": np.where(bad, words * r.uniform(0.3, 3, n), 0), "n_dup_lines": 0,
+                         "n_repeat_words": r.integers(0, 9, n), "n_lines": words // 40 + 1, "n_capitals": words // 12, "n_marks": words * r.normal(0.14, 0.02, n)})
+    values, seen = rule_forest.features(rows), r.random(n) < 0.5
+    forests = rule_forest.fit_forests(values, seed)
+    odd = np.zeros(n, bool)
+    for columns, forest in forests:
+        score = (forest.score(values[:, columns]) * 1000).round().astype(int)
+        labelled = pd.DataFrame({"quality": 1 - bad, "score": score, "n": 1})[seen]
+        odd |= score >= rule_forest.score_threshold(labelled, 0.01 / len(forests))
+    assert odd[~seen & bad].mean() >= 0.9 and odd[~seen & ~bad].mean() <= 0.02
+
+
 def test_rule_statistics_and_verdicts(spark, docs, no_docs):
     stats = rule_forest.text_statistics(pd.Series(["a b c a b c #\n\nx y\nx y", None]))
     assert stats.iloc[0][["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]].tolist() == [9, 13, 1, 1, 6]
