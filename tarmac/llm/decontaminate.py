@@ -6,15 +6,15 @@ rarest in the corpus: that word is the window's prefix in an order by rarity.  W
 documents are joined with these rare words; the place of the match must leave room for
 the rest of the window on both sides; and only then the words there are compared.
 
-Everything is DataFrame expressions.  Windows are joined as broadcast tables of rows of
-fixed size, in batches of a bounded number, so any benchmark can be searched for.
+Everything is DataFrame expressions.  Documents are read with a broadcast table of the rare
+words' hashes alone, of bounded size, which leaves few words to join with the windows.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import attach, keeps_columns, keys, saved
@@ -22,8 +22,8 @@ from tarmac.llm.common import attach, keeps_columns, keys, saved
 #: What parts words: everything in ASCII but digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Rows of at most about 120 bytes that one broadcast table may hold.
-BATCH = 200_000
+#: Hashes of words, 8 bytes each, that one broadcast table may hold.
+KEYS = 1_500_000
 
 
 def words(text: Column) -> Column:
@@ -50,6 +50,13 @@ def benchmark_windows(items: DataFrame, width: int) -> DataFrame:
             .distinct())
 
 
+def _with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``; they are read once for every ``KEYS`` of these."""
+    parts = max(1, -(-wanted.count() // KEYS))
+    return reduce(DataFrame.unionAll, [
+        rows.join(F.broadcast(wanted.where(F.pmod("key", F.lit(parts)) == n)), "key", "left_semi") for n in range(parts)])
+
+
 def rare_prefixes(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """For each distinct window the word that is rarest in the corpus, and its place.
 
@@ -61,30 +68,31 @@ def rare_prefixes(docs: DataFrame, windows: DataFrame) -> DataFrame:
               .select("digest", "length", "place", F.xxhash64("word").alias("key")))
     places = saved(places, "benchmark-words")
     wanted = saved(places.select("key").distinct(), "benchmark-vocabulary")
-    counts = (docs.select(F.explode(words(F.col("text"))).alias("_word"))
-              .select(F.xxhash64("_word").alias("key")).join(wanted, "key")
-              .groupBy("key").agg(F.count("*").alias("_count")))
+    found = docs.select(F.explode(words(F.col("text"))).alias("_word")).select(F.xxhash64("_word").alias("key"))
+    counts = _with_keys(found, wanted).groupBy("key").agg(F.count("*").alias("_count"))
     rarest = F.min(F.struct(F.coalesce("_count", F.lit(0)).alias("count"), "key", "place")).alias("_rarest")
     return (places.join(counts, "key", "left").groupBy("digest", "length").agg(rarest)
             .select("digest", "length", "_rarest.key", "_rarest.place"))
 
 
-def find_windows(docs: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Each occurrence of a window: ``_id``, ``_hash``, ``start`` (from 1), ``length``, ``digest``."""
-    numbered = saved(prefixes.withColumn("_no", F.row_number().over(Window.orderBy("digest"))), "benchmark-prefixes")
-    batches = -(-numbered.count() // BATCH)
-    texts = docs.select(*keys(), words(F.col("text")).alias("_words"))
-    places = texts.select("*", F.posexplode("_words").alias("_at", "_word"))
-    places = places.withColumn("key", F.xxhash64("_word"))
-    found = []
-    for n in range(max(1, batches)):
-        batch = numbered.where((F.col("_no") > n * BATCH) & (F.col("_no") <= (n + 1) * BATCH)).drop("_no")
-        start = F.col("_at") - F.col("place") + 1
-        fits = (start >= 1) & (start + F.col("length") - 1 <= F.size("_words"))
-        there = F.slice("_words", F.greatest(start, F.lit(1)), F.col("length"))
-        found.append(places.join(F.broadcast(batch), "key").where(fits).where(_digest(there) == F.col("digest"))
-                     .select("_id", "_hash", start.alias("start"), "length", "digest"))
-    return reduce(DataFrame.unionAll, found)
+def find_windows(docs: DataFrame, prefixes: DataFrame, width: int) -> DataFrame:
+    """Each occurrence of a window: ``_id``, ``_hash``, ``start`` (from 1), ``length``, ``digest``.
+
+    No window may be longer than ``width``.  Only rare words, each with the words around it,
+    are joined with the windows, so many windows need no more passes over the texts than few.
+    """
+    prefixes = saved(prefixes, "benchmark-prefixes")
+    places = (docs.select(*keys(), words(F.col("text")).alias("_words"))
+              .select("*", F.posexplode("_words").alias("_at", "_word")).withColumn("key", F.xxhash64("_word")))
+    skipped = F.greatest(F.col("_at") - width + 1, F.lit(0))
+    rare = _with_keys(places, saved(prefixes.select("key").distinct(), "benchmark-keys")).select(
+        "_id", "_hash", "key", "_at", skipped.alias("_skipped"), F.slice("_words", skipped + 1, F.lit(2 * width - 1)).alias("_near"))
+    start = F.col("_at") - F.col("place") + 1
+    first = start - F.col("_skipped")                        # where the window begins in the words kept
+    fits = (first >= 1) & (first + F.col("length") - 1 <= F.size("_near"))
+    there = F.slice("_near", F.greatest(first, F.lit(1)), F.col("length"))
+    return (rare.join(prefixes, "key").where(fits).where(_digest(there) == F.col("digest"))
+            .select("_id", "_hash", start.alias("start"), "length", "digest"))
 
 
 def _covered(spans: Column) -> Column:
@@ -113,7 +121,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = 13, perce
     """
     docs = docs.drop("n_words", "n_hit", "n_items", "item_ids", "contaminated")
     windows = saved(benchmark_windows(items, width), "benchmark-windows")
-    hits = saved(find_windows(docs, rare_prefixes(docs, windows)).distinct(), "benchmark-hits")
+    hits = saved(find_windows(docs, rare_prefixes(docs, windows), width).distinct(), "benchmark-hits")
     owners = windows.select("digest", "item_id").distinct()
     listed = (hits.select("_id", "_hash", "digest").distinct().join(owners, "digest")
               .groupBy("_id", "_hash").agg(F.collect_set(F.col("item_id").cast("string")).alias("_items")))

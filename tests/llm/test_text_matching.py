@@ -101,7 +101,9 @@ def test_merged_transforms_find_first_documents():
     assert [f.tolist() for f in repeats.first_documents(segments, owners, 50)] == want
 
 
-def test_benchmark_passages(spark, docs, rows, no_docs):
+@pytest.mark.parametrize("keys", [decontaminate.KEYS, 3])
+def test_benchmark_passages(spark, docs, rows, no_docs, monkeypatch, keys):
+    monkeypatch.setattr(decontaminate, "KEYS", keys)
     passage = prose(2, 60)
     items = [(1, passage), (2, "Two, words!"), (3, None), (4, "..."), (5, prose(77, 30)), (10, passage[:200])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
