@@ -1,4 +1,4 @@
-"""Fits over compact blocks equal MLlib's own."""
+"""Boosted trees and factorization machines over compact blocks equal MLlib's own fits."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import models
 from tarmac.operators.blocks import feature_blocks
 from tarmac.operators.boosted_trees import fit_boosted_trees
+from tarmac.operators.factorization import fit_factorization_machine
 from tarmac.spec import FLIGHTS
 
 WIDTH = 40
@@ -28,6 +29,14 @@ def rows(spark):
     return spark.createDataFrame(out, ["flight_id", FLIGHTS.features_col, FLIGHTS.label]).cache()
 
 
+def test_factorization_machine_has_the_parameters_of_mllib(rows):
+    estimator = models.fm_regressor().setMaxIter(12)
+    ours, theirs = fit_factorization_machine(estimator, rows, WIDTH), estimator.fit(rows)
+    assert ours.intercept == pytest.approx(theirs.intercept, abs=1e-9)
+    assert ours.linear.toArray() == pytest.approx(theirs.linear.toArray(), abs=1e-9)
+    assert ours.factors.toArray() == pytest.approx(theirs.factors.toArray(), abs=1e-9)
+
+
 def test_boosted_trees_predict_what_those_of_mllib_do(rows):
     estimator = models.gbt_regressor().setMaxIter(2).setMaxDepth(3)
     ours, theirs = fit_boosted_trees(estimator, rows, WIDTH), estimator.fit(rows)
