@@ -49,7 +49,7 @@ def stored_linear(spark: SparkSession, data_dir: str,
 
     def fit(path: str) -> None:
         rows = prepared if prepared is not None else prepared_with_split(spark, data_dir)
-        with persisted(rows_to_fit(rows)) as cached:
+        with persisted(rows_to_fit(rows.select(KEY, LABEL, FLIGHTS.features_col))) as cached:
             fitted = estimator.fit(cached)
         fitted.write().save(os.path.join(path, "model"))
         models.objective_history(spark, fitted).write.parquet(os.path.join(path, "history"))
@@ -159,7 +159,7 @@ def stored_split_linear(spark: SparkSession, data_dir: str) -> LinearRegressionM
 
     def fit(path: str) -> None:
         train = prepared_with_split(spark, data_dir).where(F.col("split") == "train")
-        with persisted(rows_to_fit(train)) as cached:
+        with persisted(rows_to_fit(train.select(KEY, LABEL, FLIGHTS.features_col))) as cached:
             estimator.fit(cached).write().save(path)
 
     return LinearRegressionModel.load(stored_once(spark, model_folder(spark, data_dir, "split_linear", estimator), fit))
