@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import models, splitting, tuning
 from tarmac.plans.preparation import history_fingerprint, stored_preparation
-from tarmac.session import fingerprint, fresh_folder, job_folder, persisted, rows_to_fit, stored_once
+from tarmac.session import fingerprint, fresh_folder, job_folder, stored_once
 from tarmac.sources.tables import departures, flight_records
 
 KEY = "flight_id"
@@ -21,11 +21,13 @@ def _grid_folder(spark: SparkSession, data_dir: str) -> str:
     return job_folder(spark, "tuning", fingerprint(history_fingerprint(spark, data_dir), "folds=5"))
 
 
+def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepared = stored_preparation(spark, data_dir).transform(flight_records(spark, data_dir))
+    return prepared.withColumn("fold", splitting.fold_number(KEY))
+
+
 def _grid(spark: SparkSession, data_dir: str, settings) -> DataFrame:
-    prep = stored_preparation(spark, data_dir)
-    rows = prep.transform(flight_records(spark, data_dir)).withColumn(
-        "fold", splitting.fold_number(KEY))
-    return tuning.cross_validate(rows, settings, _grid_folder(spark, data_dir))
+    return tuning.cross_validate(_rows(spark, data_dir), settings, _grid_folder(spark, data_dir))
 
 
 def cv_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +49,10 @@ def best_model(spark: SparkSession, data_dir: str) -> tuple[LinearRegressionMode
     best = _grid(spark, data_dir, settings).where("is_best").first().asDict()
 
     def fit(path: str) -> None:
-        prep = stored_preparation(spark, data_dir)
-        est = models.linear_regression(best["reg_param"], best["elastic_net"], 100,
-                                       best["standardization"])
-        with persisted(rows_to_fit(prep.transform(flight_records(spark, data_dir)))) as rows:
-            est.fit(rows).write().save(path)
+        estimator = models.linear_regression(best["reg_param"], best["elastic_net"], 100, best["standardization"])
+        sums = tuning.stored_sums(_rows(spark, data_dir), _grid_folder(spark, data_dir))
+        width = stored_preparation(spark, data_dir).feature_width
+        tuning.fit_from_sums(estimator, sums, width).write().save(path)
 
     name = f"best_model-{best['reg_param']}-{best['elastic_net']}-{best['standardization']}"
     folder = stored_once(spark, os.path.join(_grid_folder(spark, data_dir), name), fit)
