@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.functions.numbers import is_missing_text, lenient_float, lenient_int, plain_decimal
+from tarmac.operators.cleaning import cast_numeric
 from tarmac.plans.cleaning import cast_validation_counts
+from tarmac.sources.tables import flight_records
 
 CASES = [
     ("NA", None), ("", None), ("NaN", None), ("2147483648", None), ("1e2", None), (".", None),
@@ -85,3 +89,11 @@ def test_lenient_int_matches_python_rule(spark):
 def test_plain_decimal(spark, text, plain):
     value = lenient_float(F.lit(text))
     assert spark.range(1).select(plain_decimal(value)).first()[0] == plain
+
+
+def test_typing_all_columns_stays_small_enough_to_be_compiled(spark, sf0001):
+    """The JVM only interprets methods of more than 8,000 bytes, however often they run."""
+    typed = cast_numeric(flight_records(spark, sf0001))
+    debug = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package")
+    code = debug.codegenString(typed._jdf.queryExecution().executedPlan())
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
