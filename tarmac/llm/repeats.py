@@ -29,6 +29,7 @@ from tarmac.llm.common import attach, hash_filter, in_filter, keeps_columns, sav
 
 _GRAM = 24                  # bytes of a seed
 _CHUNK = 2_000_000          # bytes of text or segments handled at once
+_COMPARED = 100_000         # bytes of segments compared at once, unless one seed has more; they fit the processor's cache
 _GROUP = 2_000_000          # bytes of different segments that may share a seed
 _END = 0xFF                 # ends a segment; no UTF-8 text holds it
 _NOBODY = np.iinfo(np.int64).max
@@ -187,29 +188,29 @@ def transform(segments: list[bytes], length: int) -> tuple[np.ndarray, np.ndarra
     """
     data = np.frombuffer(bytes([_END]).join(segments) + bytes([_END]), np.uint8)
     sizes = np.array([len(s) + 1 for s in segments])
-    before = np.arange(len(data)) - 1
+    before = np.arange(-1, len(data) - 1, dtype=np.int32)    # narrow numbers, as sorting mostly waits for memory
     before[np.cumsum(sizes) - sizes] = np.cumsum(sizes) - 1
-    two_before = before[before]
-    pair = data[two_before].astype(np.uint16) << 8 | data[before]
-    rows = np.arange(len(data))
+    two_before = before.take(before)
+    pair = data.take(two_before).astype(np.uint16) << 8 | data.take(before)
+    rows = np.arange(len(data), dtype=np.int32)
     for _ in range(-(-length // 2)):
-        rows = two_before[rows[np.argsort(pair[rows], kind="stable")]]
-    return pair[rows], rows
+        rows = two_before.take(rows.take(np.argsort(pair.take(rows), kind="stable")))
+    return pair.take(rows), rows
 
 
 def merge(left: np.ndarray, right: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave two transforms: whether each merged row is from the right one, and a number
     that rows share if their first ``length`` bytes (an even number) are equal."""
     from_right = np.repeat([False, True], [len(left), len(right)])
-    block = np.zeros(len(from_right), np.int64)
+    block = np.zeros(len(from_right), np.int32)
     symbols = np.empty(len(from_right), np.uint16)
     for _ in range(length // 2):
         symbols[~from_right], symbols[from_right] = left, right
         order = np.argsort(symbols, kind="stable")
-        from_right, block, sorted_symbols = from_right[order], block[order], symbols[order]
+        from_right, block, sorted_symbols = from_right.take(order), block.take(order), symbols.take(order)
         fresh = np.zeros(len(order), bool)
         fresh[1:] = (sorted_symbols[1:] != sorted_symbols[:-1]) | (block[1:] != block[:-1])
-        block = np.cumsum(fresh)
+        block = np.cumsum(fresh, dtype=np.int32)
     return from_right, block
 
 
@@ -286,7 +287,7 @@ def _first_rows(length: int):
             rest = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
             while len(rest):                                 # whole seeds only; the last may go on
                 size = rest["segment"].str.len().cumsum().to_numpy()
-                upto = np.searchsorted(size, _CHUNK)
+                upto = np.searchsorted(size, _COMPARED)
                 fresh = np.flatnonzero(np.diff(rest["seed"].to_numpy())) + 1
                 later = fresh[fresh >= upto]
                 if upto == len(rest) or not len(later):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tarmac.llm import decontaminate, ngram_join, repeats
@@ -101,6 +102,17 @@ def test_merged_transforms_find_first_documents():
     assert [f.tolist() for f in repeats.first_documents(segments, owners, 50)] == want
 
 
+def test_segments_are_compared_in_small_batches():
+    """Whole seeds at a time, one of them with far longer segments than the others."""
+    text = (prose(12, 4000) + " ").encode()
+    pieces = [(k, text[k * 60:k * 60 + n]) for k in range(300) for n in ((9000, 9050) if k == 7 else (90, 400))]
+    frame = pd.DataFrame({"seed": [k for k, _ in pieces], "segment": [t for _, t in pieces], "doc_id": range(len(pieces))})
+    found = list(repeats._first_rows(50)(iter([frame])))
+    assert len(found) > 1
+    first = pd.concat(found).groupby("name")["end"].max()
+    assert first.to_dict() == {repeats._name(t): len(t) for _, t in pieces}
+
+
 @pytest.mark.parametrize("keys", [decontaminate.KEYS, 3])
 def test_benchmark_passages(spark, docs, rows, no_docs, monkeypatch, keys):
     monkeypatch.setattr(decontaminate, "KEYS", keys)
